@@ -13,7 +13,7 @@ import json
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
 # Inferred JSON schemas order their keys alphabetically, so age comes first.
 PERSON_JSON_SCHEMA = StructType([StructField("age", LongType()), StructField("name", StringType())])
@@ -32,7 +32,7 @@ def _is_object(text: str | None) -> bool:
         return False
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def is_json_object(values: pd.Series) -> pd.Series:
     """True when the text, apart from surrounding white space, is exactly one strict JSON object."""
     return values.map(_is_object).astype(bool)
