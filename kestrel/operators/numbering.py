@@ -10,16 +10,22 @@ layout of the input, not by its row count.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.runtime import broadcast_if_small
+from kestrel.runtime import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small
 
 _FILE, _SPLIT, _POS = "_kestrel_file", "_kestrel_split", "_kestrel_pos"
 
 
-def _number_located(located: DataFrame, columns: list[str], name: str) -> DataFrame:
-    """Turn (file, split, position) into 1-based numbers in (file, split, position) order."""
+def _number_located(located: DataFrame, columns: list[str], name: str, max_splits: int | None = None) -> DataFrame:
+    """Turn (file, split, position) into 1-based numbers in (file, split, position) order.
+
+    ``max_splits`` is a bound on the number of splits known from the layout
+    (files listed, partitions planned); under the broadcast bound the offsets
+    are broadcast without first counting them.
+    """
     splits = located.groupBy(_FILE, _SPLIT).agg(
         F.count(F.lit(1)).alias("_n"), F.min(_POS).alias("_first")
     )
@@ -27,7 +33,11 @@ def _number_located(located: DataFrame, columns: list[str], name: str) -> DataFr
     offsets = splits.select(
         _FILE, _SPLIT, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    joined = located.join(broadcast_if_small(offsets), [_FILE, _SPLIT])
+    if max_splits is not None and max_splits <= DEFAULT_BROADCAST_MAX_ROWS:
+        offsets = F.broadcast(offsets)
+    else:
+        offsets = broadcast_if_small(offsets)
+    joined = located.join(offsets, [_FILE, _SPLIT])
     number = (F.col("_offset") + F.col(_POS) - F.col("_first") + 1).cast("bigint")
     return joined.select(number.alias(name), *columns)
 
@@ -46,7 +56,7 @@ def numbered_parquet(spark: SparkSession, path: str, columns: list[str] | None =
         F.lit(0).cast("bigint").alias(_SPLIT),
         F.col("_metadata.row_index").alias(_POS),
     )
-    return _number_located(located, columns, name)
+    return _number_located(located, columns, name, max_splits=len(scan.inputFiles()))
 
 
 def numbered_text(spark: SparkSession, path: str, name: str = "id", **options) -> DataFrame:
@@ -72,14 +82,23 @@ def with_sorted_positions(df: DataFrame, order: list[Column], name: str = "posit
     """All rows in one global order with their 1-based place, sorted in parallel.
 
     The sort range-partitions the rows; per-partition counts then give each
-    partition its offset. Rows that tie on every sort key may trade places,
-    which only matters when they differ in a column outside ``order``.
+    partition its offset. The sorted rows are persisted so the sort runs
+    once for both the counts and the rows; a lost cached partition is
+    recomputed with the same range bounds and so the same row count. Rows
+    that tie on every sort key may trade places, which only matters when
+    they differ in a column outside ``order``.
     """
     columns = df.columns
+    conf = df.sparkSession.conf
+    partitions = max(
+        int(conf.get("spark.sql.shuffle.partitions")),
+        int(conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
+    )
     tagged = df.orderBy(*order).select(
         *columns,
         F.lit("").alias(_FILE),
         F.spark_partition_id().cast("bigint").alias(_SPLIT),
         F.monotonically_increasing_id().alias(_POS),
-    )
-    return _number_located(tagged, columns, name)
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    # The sort has at most one range partition per shuffle partition.
+    return _number_located(tagged, columns, name, max_splits=partitions)

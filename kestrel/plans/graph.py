@@ -18,7 +18,7 @@ from kestrel.functions.numbers import required
 from kestrel.functions.text import space_fields
 from kestrel.operators.topk import top_k
 from kestrel.plans.typed_sql import DISTINCT_EDGES, EDGE_FIELDS, PARSED_EDGES
-from kestrel.runtime import broadcast_if_small, read_table, shared_dir
+from kestrel.runtime import broadcast_if_small, read_table, run_dir
 
 # Constants of the rank recurrence: rank = BASE + DAMPING * incoming share.
 BASE = 0.15
@@ -164,31 +164,67 @@ def rank_links(edges: DataFrame) -> DataFrame:
     return links.join(degree, "src").select("src", "dst", "outdeg")
 
 
-def rank_round(links: DataFrame, ranks: DataFrame, base: float = BASE, damping: float = DAMPING) -> DataFrame:
+def rank_round(
+    links: DataFrame, ranks: DataFrame, base: float = BASE, damping: float = DAMPING, broadcast_ranks: bool | None = None
+) -> DataFrame:
     """One round: each ranked source shares its rank equally among its targets.
 
-    A page that receives no share has no row in the result.
+    A page that receives no share has no row in the result. ``broadcast_ranks``
+    says whether the ranks are known to be small enough to broadcast; when it
+    is not given they are counted first.
     """
-    ranked_links = links.join(broadcast_if_small(ranks, RANK_BROADCAST_MAX_ROWS), links["src"] == ranks["id"])
+    if broadcast_ranks is None:
+        side = broadcast_if_small(ranks, RANK_BROADCAST_MAX_ROWS)
+    else:
+        side = F.broadcast(ranks) if broadcast_ranks else ranks
+    ranked_links = links.join(side, links["src"] == side["id"])
     shares = ranked_links.select("dst", (F.col("rank") / F.col("outdeg")).alias("share"))
     summed = shares.groupBy("dst").agg(F.sum("share").alias("incoming"))
     return summed.select(F.col("dst").alias("id"), (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("rank"))
 
 
-def rank_rounds(spark: SparkSession, edges: DataFrame, rounds: int = ROUNDS, base: float = BASE, damping: float = DAMPING) -> list[DataFrame]:
-    """Ranks after round 0 (the start) through ``rounds``, each checkpointed.
+def ranks_fit_broadcast(links: DataFrame) -> bool:
+    """Whether every round's ranks fit the broadcast bound.
+
+    Ranked pages are sources (round 0) or targets (later rounds), so they
+    never outnumber the distinct links; only when the links exceed the bound
+    are the distinct pages counted.
+    """
+    if links.count() <= RANK_BROADCAST_MAX_ROWS:
+        return True
+    pages = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
+    return pages.count() <= RANK_BROADCAST_MAX_ROWS
+
+
+def rank_rounds(
+    spark: SparkSession,
+    edges: DataFrame,
+    rounds: int = ROUNDS,
+    base: float = BASE,
+    damping: float = DAMPING,
+    work_dir: str | None = None,
+) -> list[DataFrame]:
+    """Ranks after round 0 (the start) through ``rounds``, each saved as a table.
 
     The links are persisted once and reused by every round. Each round's
-    ranks are written to the session's checkpoint folder, which cuts the
-    growing lineage and lets a lost executor's work be read back instead of
-    recomputed from the first round.
+    ranks are written as Parquet under ``work_dir`` (by default a fresh
+    folder in the session's shared checkpoint folder) and read back, which
+    cuts the growing lineage in one job per round and lets a lost executor's
+    work be read instead of recomputed from the first round.
     """
-    shared_dir(spark)
+    work_dir = work_dir or run_dir(spark, "page_rank")
     links = rank_links(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    ranks = initial_ranks(links).checkpoint(eager=True)
+    small_ranks = ranks_fit_broadcast(links)
+
+    def saved(ranks: DataFrame, i: int) -> DataFrame:
+        path = f"{work_dir}/round={i}"
+        ranks.write.parquet(path)
+        return spark.read.parquet(path)
+
+    ranks = saved(initial_ranks(links), 0)
     history = [ranks]
-    for _ in range(rounds):
-        ranks = rank_round(links, ranks, base, damping).checkpoint(eager=True)
+    for i in range(1, rounds + 1):
+        ranks = saved(rank_round(links, ranks, base, damping, small_ranks), i)
         history.append(ranks)
     links.unpersist()
     return history

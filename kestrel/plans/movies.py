@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -119,17 +120,20 @@ def run_user_top_movies(spark: SparkSession, data_dir: str, output_root: str, us
 def run_all_users_top_movies(spark: SparkSession, data_dir: str, output_root: str, k: int = 10) -> DataFrame:
     """Every user's top list, each user's rows saved in its own folder ``topratings/user=<id>``.
 
-    Rows are grouped by user before the write, so each user's list is one file.
-    Returns the saved rows, read back.
+    Rows are hash-partitioned by user before the write, so each user's list
+    is one file. The lists are persisted before the write and returned from
+    there, which spares listing one folder per user to read them back.
     """
     movies, links = load_dimensions(spark, data_dir)
-    top = all_users_top_movies(movies, load_ratings(spark, data_dir), links, k)
+    top = all_users_top_movies(movies, load_ratings(spark, data_dir), links, k).persist(StorageLevel.MEMORY_AND_DISK)
     target = f"{output_root.rstrip('/')}/topratings"
-    keyed = top.withColumn("user", F.col("userId")).repartition("user")
+    # Folder creation, not bytes, dominates this write, so the number of
+    # writing tasks follows the cluster's parallelism: an explicit count also
+    # keeps adaptive execution from merging the small partitions into one task.
+    writers = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keyed = top.withColumn("user", F.col("userId")).repartition(writers, "user")
     write_json(keyed, target, "errorifexists", partition_by=["user"])
-    schema = StructType(TOP_MOVIES_SCHEMA.fields + [StructField("rank", LongType())])
-    saved = spark.read.schema(schema).json(target)
-    return saved.select(*TOP_MOVIES_SCHEMA.names, F.col("rank").cast("int").alias("rank"))
+    return top
 
 
 # --- whole-table joins and statistics ----------------------------------------
