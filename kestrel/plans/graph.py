@@ -102,15 +102,19 @@ def initial_ranks(edges: DataFrame) -> DataFrame:
 
 
 def dangling_pages(edges: DataFrame) -> DataFrame:
-    """Targets that never link out."""
+    """Targets that never link out.
+
+    Both sides are reduced to distinct pages before the anti-join, so a page
+    on many lines is shuffled once per map task, not once per line.
+    """
     targets = edges.select(F.col("dst").alias("id")).distinct()
-    return targets.join(edges.select(F.col("src").alias("id")), "id", "left_anti")
+    return targets.join(edges.select(F.col("src").alias("id")).distinct(), "id", "left_anti")
 
 
 def unreferenced_sources(edges: DataFrame) -> DataFrame:
     """Sources that no line links to (a self-link counts as a link)."""
     sources = edges.select(F.col("src").alias("id")).distinct()
-    return sources.join(edges.select(F.col("dst").alias("id")), "id", "left_anti")
+    return sources.join(edges.select(F.col("dst").alias("id")).distinct(), "id", "left_anti")
 
 
 def self_loops(edges: DataFrame) -> DataFrame:
@@ -332,7 +336,7 @@ def top_ranked_pages_job(spark: SparkSession, data_dir: str, k: int = 10) -> Dat
     return top_ranked(page_rank(spark, load_edges(spark, data_dir)), k)
 
 
-# --- reference SQL (DuckDB, over the raw tables) ------------------------------------
+# --- expected-result SQL (DuckDB, over the raw tables) ------------------------------------
 
 _EDGES = f"WITH {PARSED_EDGES}, {DISTINCT_EDGES}"
 

@@ -253,15 +253,18 @@ def movie_ratings_joined_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def movie_rating_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return movie_rating_stats(load_movies(spark, data_dir), load_ratings(spark, data_dir))
+    movies, _ = load_dimensions(spark, data_dir)
+    return movie_rating_stats(movies, load_ratings(spark, data_dir))
 
 
 def top_rated_movies_job(spark: SparkSession, data_dir: str, k: int = 10, min_ratings: int = 50) -> DataFrame:
-    return top_rated_movies(load_movies(spark, data_dir), load_ratings(spark, data_dir), k, min_ratings)
+    movies, _ = load_dimensions(spark, data_dir)
+    return top_rated_movies(movies, load_ratings(spark, data_dir), k, min_ratings)
 
 
 def genre_rating_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return genre_rating_stats(load_movies(spark, data_dir), load_ratings(spark, data_dir))
+    movies, _ = load_dimensions(spark, data_dir)
+    return genre_rating_stats(movies, load_ratings(spark, data_dir))
 
 
 def movies_per_genre_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +293,7 @@ def uniform_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return uniform_column(read_raw(spark, table_path(data_dir, "movies"), ("movieId", "title", "genres")))
 
 
-# --- reference SQL (DuckDB, over the raw tables) -------------------------------
+# --- expected-result SQL (DuckDB, over the raw tables) -------------------------------
 
 _TOP_ORDER_SQL = "rating DESC NULLS LAST, movieId ASC NULLS LAST, \"timestamp\" ASC NULLS LAST"
 

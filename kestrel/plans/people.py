@@ -98,6 +98,19 @@ def people_profile(spark: SparkSession, lines_path: str, accounts: DataFrame, ou
     return spark.read.parquet(f"{output_root}/numbered_people")
 
 
+def summary_sentence(sum_of_squares: DataFrame) -> DataFrame:
+    """The sum of squares as one sentence in a ``value`` column."""
+    sentence = F.format_string("The sum of the squares of all ages is %d", F.col("sum_of_squares"))
+    return sum_of_squares.select(sentence.alias("value"))
+
+
+def summary_export(spark: SparkSession, lines: DataFrame, output_path: str) -> DataFrame:
+    """Save the sum of squares of all ages as a one-line JSON summary; fails if the path exists."""
+    summary = summary_sentence(age_sum_of_squares(parse_people(lines)))
+    summary.write.mode("errorifexists").json(output_path)
+    return spark.read.schema(summary.schema).json(output_path)
+
+
 # --- JSON people ------------------------------------------------------------------
 
 
@@ -156,6 +169,11 @@ def people_dataframes_job(spark: SparkSession, data_dir: str, output_root: str |
     return adults(people)
 
 
+def summary_export_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    root = output_root or run_dir(spark, "summary_export")
+    return summary_export(spark, read_table(spark, data_dir, "people_lines"), f"{root}/summary")
+
+
 def people_json_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return people_json(read_table(spark, data_dir, "person_json_lines"))[0]
 
@@ -168,7 +186,7 @@ def people_json_quarantine_job(spark: SparkSession, data_dir: str, output_root:
     return spark.read.parquet(f"{root}/quarantined_people")
 
 
-# --- reference SQL (DuckDB, over the raw tables) -----------------------------------
+# --- expected-result SQL (DuckDB, over the raw tables) -----------------------------------
 
 _PEOPLE = f"""parsed_people AS (
   SELECT {PEOPLE_NAME} AS name, CAST({PEOPLE_AGE_TEXT} AS INTEGER) AS age FROM people_lines)"""
@@ -193,6 +211,11 @@ SELECT CAST(coalesce(sum(CAST(age AS BIGINT) * age), 0) AS BIGINT) AS sum_of_squ
 
 PEOPLE_PROFILE_SQL = NUMBERED_PEOPLE_SQL
 
+SUMMARY_EXPORT_SQL = f"""WITH {_PEOPLE}
+SELECT printf('The sum of the squares of all ages is %d', coalesce(sum(CAST(age AS BIGINT) * age), 0)) AS value
+FROM parsed_people
+"""
+
 PEOPLE_DATAFRAMES_SQL = f"""WITH {_PEOPLE}
 SELECT name, CAST(age AS BIGINT) AS age FROM parsed_people WHERE age > 21
 """

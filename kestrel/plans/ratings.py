@@ -256,7 +256,7 @@ def approx_rating_median_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx_rating_median(load_ratings(spark, data_dir))
 
 
-# --- reference SQL (DuckDB, over the raw tables) -------------------------------------
+# --- expected-result SQL (DuckDB, over the raw tables) -------------------------------------
 
 SCAN_MOVIES_SQL = f"WITH {TYPED_MOVIES} SELECT * FROM typed_movies"
 SCAN_RATINGS_SQL = f"WITH {TYPED_RATINGS} SELECT * FROM typed_ratings"

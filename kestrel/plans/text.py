@@ -120,7 +120,7 @@ def approx_top_words_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_hitter_words(_lines(spark, data_dir))
 
 
-# --- reference SQL (DuckDB, over the raw tables) -----------------------------------
+# --- expected-result SQL (DuckDB, over the raw tables) -----------------------------------
 
 _TOKENS = f"tokens AS (SELECT unnest({TOKENS_OF_VALUE}) AS value FROM word_lines)"
 

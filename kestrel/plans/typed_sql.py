@@ -1,6 +1,6 @@
 """SQL views that type the CSV-born tables the way :mod:`kestrel.sources.tables` does.
 
-They serve as the shared start of the reference SQL kept beside each job,
+They serve as the shared start of the expected-result SQL kept beside each job,
 which tests run in DuckDB over the raw tables to check the Spark jobs.
 """
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from kestrel.functions.numbers import to_double, to_long
+from kestrel.functions.numbers import required, to_double, to_long
 
 MOVIES_FIELDS = ("movieId", "title", "genres")
 RATINGS_FIELDS = ("userId", "movieId", "rating", "timestamp")
@@ -43,6 +43,32 @@ def read_csv_text(spark: SparkSession, path: str, names, **options) -> DataFrame
     return reader.csv(path)
 
 
+def read_csv_header(spark: SparkSession, path: str, **options) -> DataFrame:
+    """Read a CSV file named by its header line; every column stays text."""
+    reader = spark.read.option("header", True)
+    for key, value in options.items():
+        reader = reader.option(key, value)
+    return reader.csv(path)
+
+
+def conform_by_name(df: DataFrame, schema: StructType) -> DataFrame:
+    """View ``df`` as the record ``schema``, matching columns by name.
+
+    Every field must exist in ``df``; values are cast to the field's type and
+    a null in a non-nullable field fails the job. Extra columns are dropped.
+    """
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"columns {missing} are missing from {df.columns}")
+    out = []
+    for field in schema.fields:
+        value = F.col(field.name).cast(field.dataType)
+        if not field.nullable:
+            value = required(value, F.col(field.name), f"null in required field {field.name}")
+        out.append(value.alias(field.name))
+    return df.select(*out)
+
+
 def read_raw(spark: SparkSession, path: str, names) -> DataFrame:
     """Read a CSV-born table stored as CSV (``*.csv``) or as Parquet text columns."""
     if path.rstrip("/").lower().endswith(".csv"):

@@ -1,4 +1,4 @@
-"""Link-graph jobs against their reference SQL, plus the rank recurrence on small graphs."""
+"""Link-graph jobs against their expected-result SQL, plus the rank recurrence on small graphs."""
 
 from __future__ import annotations
 

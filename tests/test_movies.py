@@ -1,4 +1,4 @@
-"""Movie-ratings jobs against their reference SQL, plus hand-built edge cases."""
+"""Movie-ratings jobs against their expected-result SQL, plus hand-built edge cases."""
 
 from __future__ import annotations
 

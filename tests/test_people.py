@@ -1,4 +1,4 @@
-"""People-record jobs against their reference SQL, plus parsing edge cases."""
+"""People-record jobs against their expected-result SQL, plus parsing edge cases."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Ratings-table jobs against their reference SQL, plus hand-built edge cases."""
+"""Ratings-table jobs against their expected-result SQL, plus hand-built edge cases."""
 
 from __future__ import annotations
 

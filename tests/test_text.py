@@ -1,4 +1,4 @@
-"""Text-table jobs against their reference SQL, plus tokenizer edge cases."""
+"""Text-table jobs against their expected-result SQL, plus tokenizer edge cases."""
 
 from __future__ import annotations
 
