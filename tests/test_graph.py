@@ -29,14 +29,14 @@ ORACLE_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", ORACLE_CASES, ids=[c[0].__name__ for c in ORACLE_CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     assert_same_rows(spark_rows(job(spark, sf001)), duckdb_rows(sf001, sql))
 
 
 @pytest.mark.parametrize(
     "job,sql", [ORACLE_CASES[1], ORACLE_CASES[12], ORACLE_CASES[15]], ids=["anomalies", "summary", "trace"]
 )
-def test_odd_tables_match_reference_sql(spark, odd_dir, job, sql):
+def test_odd_tables_match_expected_sql(spark, odd_dir, job, sql):
     assert_same_rows(spark_rows(job(spark, odd_dir)), duckdb_rows(odd_dir, sql))
 
 
