@@ -9,12 +9,18 @@ the fields of the valid lines are then extracted on the JVM by ``from_json``.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
+# The validity check is shipped to executors by value, so they run it without
+# needing this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Inferred JSON schemas order their keys alphabetically, so age comes first.
 PERSON_JSON_SCHEMA = StructType([StructField("age", LongType()), StructField("name", StringType())])
 
