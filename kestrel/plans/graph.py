@@ -24,6 +24,8 @@ from kestrel.runtime import broadcast_if_small, read_table, run_dir
 BASE = 0.15
 DAMPING = 0.85
 ROUNDS = 10
+# Rounds between saved rank tables when only the final ranks are wanted.
+SAVE_EVERY = 5
 # Ranks are broadcast to the links while they have at most this many rows.
 RANK_BROADCAST_MAX_ROWS = 1_000_000
 
@@ -207,14 +209,17 @@ def rank_rounds(
     base: float = BASE,
     damping: float = DAMPING,
     work_dir: str | None = None,
+    save_every: int = 1,
 ) -> list[DataFrame]:
-    """Ranks after round 0 (the start) through ``rounds``, each saved as a table.
-
-    The links are persisted once and reused by every round. Each round's
-    ranks are written as Parquet under ``work_dir`` (by default a fresh
-    folder in the session's shared checkpoint folder) and read back, which
-    cuts the growing lineage in one job per round and lets a lost executor's
-    work be read instead of recomputed from the first round.
+    """Ranks after round 0 (the start) through ``rounds``.
+
+    The links are persisted once and reused by every round. Every
+    ``save_every`` rounds, and after the last, the ranks are written as
+    Parquet under ``work_dir`` (by default a fresh folder in the session's
+    shared checkpoint folder) and read back: that cuts the growing lineage
+    and lets a lost executor's work be read instead of recomputed from the
+    first round. Rounds in between stay lazy; each is computed once, as the
+    broadcast or shuffle input of the next.
     """
     work_dir = work_dir or run_dir(spark, "page_rank")
     links = rank_links(edges).persist(StorageLevel.MEMORY_AND_DISK)
@@ -228,15 +233,24 @@ def rank_rounds(
     ranks = saved(initial_ranks(links), 0)
     history = [ranks]
     for i in range(1, rounds + 1):
-        ranks = saved(rank_round(links, ranks, base, damping, small_ranks), i)
+        ranks = rank_round(links, ranks, base, damping, small_ranks)
+        if i % save_every == 0 or i == rounds:
+            ranks = saved(ranks, i)
         history.append(ranks)
     links.unpersist()
     return history
 
 
-def page_rank(spark: SparkSession, edges: DataFrame, rounds: int = ROUNDS, base: float = BASE, damping: float = DAMPING) -> DataFrame:
+def page_rank(
+    spark: SparkSession,
+    edges: DataFrame,
+    rounds: int = ROUNDS,
+    base: float = BASE,
+    damping: float = DAMPING,
+    save_every: int = SAVE_EVERY,
+) -> DataFrame:
     """Ranks after ``rounds`` rounds; pages without a ranked in-link have disappeared."""
-    return rank_rounds(spark, edges, rounds, base, damping)[-1]
+    return rank_rounds(spark, edges, rounds, base, damping, save_every=save_every)[-1]
 
 
 def rank_trace(history: list[DataFrame]) -> DataFrame:
