@@ -189,17 +189,69 @@ def rank_round(
     return summed.select(F.col("dst").alias("id"), (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("rank"))
 
 
-def ranks_fit_broadcast(links: DataFrame) -> bool:
+def ranks_fit_broadcast(links: DataFrame, max_rows: int | None = None) -> bool:
     """Whether every round's ranks fit the broadcast bound.
 
     Ranked pages are sources (round 0) or targets (later rounds), so they
     never outnumber the distinct links; only when the links exceed the bound
     are the distinct pages counted.
     """
-    if links.count() <= RANK_BROADCAST_MAX_ROWS:
+    bound = RANK_BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    if links.count() <= bound:
         return True
     pages = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
-    return pages.count() <= RANK_BROADCAST_MAX_ROWS
+    return pages.count() <= bound
+
+
+# --- ranks too many to broadcast: links partitioned once by (source, chunk) ---------
+
+# A source's links are split into chunks of at most about this many targets,
+# each chunk its own partition key, so a page that links to a large share of
+# all pages is spread over many tasks instead of one.
+LINKS_PER_CHUNK = 100_000
+
+
+def _chunk_count(per_chunk: int) -> F.Column:
+    return F.ceil(F.col("outdeg") / F.lit(per_chunk)).cast("int")
+
+
+def keyed_links(links: DataFrame, partitions: int, per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
+    """Links keyed by ``slot`` = (source, chunk) and hash-partitioned on it.
+
+    Most sources have one chunk (0); a source with more than ``per_chunk``
+    links spreads them over chunks by a hash of the target.
+    """
+    pieces = _chunk_count(per_chunk)
+    chunk = F.when(pieces > 1, F.pmod(F.xxhash64("dst"), pieces)).otherwise(F.lit(0)).cast("int")
+    keyed = links.select(F.struct(F.col("src"), chunk.alias("chunk")).alias("slot"), "dst", "outdeg")
+    return keyed.repartition(partitions, "slot")
+
+
+def hot_chunks(links: DataFrame, per_chunk: int = LINKS_PER_CHUNK) -> DataFrame:
+    """One row per (source, chunk) of the sources split into several chunks.
+
+    There are at most about twice as many rows as links divided by
+    ``per_chunk``, so the table stays small next to the links.
+    """
+    hot = links.filter(F.col("outdeg") > per_chunk).select("src", "outdeg").distinct()
+    return hot.select(F.col("src").alias("hot_src"), F.explode(F.sequence(F.lit(0), _chunk_count(per_chunk) - 1)).alias("chunk"))
+
+
+def rank_round_keyed(
+    keyed: DataFrame, chunks: DataFrame, ranks: DataFrame, base: float = BASE, damping: float = DAMPING
+) -> DataFrame:
+    """One round against links partitioned by slot: only the ranks move to meet them.
+
+    Each rank is copied to every chunk of its page (hot pages only), then
+    shuffled by slot into the partitioning the links already have.
+    """
+    expanded = ranks.join(chunks, ranks["id"] == chunks["hot_src"], "left")
+    slots = expanded.select(
+        F.struct(F.col("id").alias("src"), F.coalesce(F.col("chunk"), F.lit(0)).alias("chunk")).alias("slot"), "rank"
+    )
+    shares = keyed.join(slots, "slot").select("dst", (F.col("rank") / F.col("outdeg")).alias("share"))
+    summed = shares.groupBy("dst").agg(F.sum("share").alias("incoming"))
+    return summed.select(F.col("dst").alias("id"), (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("rank"))
 
 
 def rank_rounds(
@@ -210,20 +262,39 @@ def rank_rounds(
     damping: float = DAMPING,
     work_dir: str | None = None,
     save_every: int = 1,
+    broadcast_max_rows: int | None = None,
+    per_chunk: int = LINKS_PER_CHUNK,
 ) -> list[DataFrame]:
     """Ranks after round 0 (the start) through ``rounds``.
 
-    The links are persisted once and reused by every round. Every
-    ``save_every`` rounds, and after the last, the ranks are written as
+    The links are persisted once and reused by every round. When the pages
+    fit the broadcast bound, each round broadcasts the ranks to the links,
+    which never move. Otherwise the links are partitioned once by (source,
+    chunk) and each round shuffles only the ranks to them.
+
+    Every ``save_every`` rounds, and after the last, the ranks are written as
     Parquet under ``work_dir`` (by default a fresh folder in the session's
     shared checkpoint folder) and read back: that cuts the growing lineage
     and lets a lost executor's work be read instead of recomputed from the
     first round. Rounds in between stay lazy; each is computed once, as the
-    broadcast or shuffle input of the next.
+    input of the next.
     """
     work_dir = work_dir or run_dir(spark, "page_rank")
     links = rank_links(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    small_ranks = ranks_fit_broadcast(links)
+    cached = [links]
+    if ranks_fit_broadcast(links, broadcast_max_rows):
+
+        def step(ranks: DataFrame) -> DataFrame:
+            return rank_round(links, ranks, base, damping, True)
+
+    else:
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        keyed = keyed_links(links, partitions, per_chunk).persist(StorageLevel.MEMORY_AND_DISK)
+        chunks = broadcast_if_small(hot_chunks(links, per_chunk))
+        cached.append(keyed)
+
+        def step(ranks: DataFrame) -> DataFrame:
+            return rank_round_keyed(keyed, chunks, ranks, base, damping)
 
     def saved(ranks: DataFrame, i: int) -> DataFrame:
         path = f"{work_dir}/round={i}"
@@ -233,11 +304,12 @@ def rank_rounds(
     ranks = saved(initial_ranks(links), 0)
     history = [ranks]
     for i in range(1, rounds + 1):
-        ranks = rank_round(links, ranks, base, damping, small_ranks)
+        ranks = step(ranks)
         if i % save_every == 0 or i == rounds:
             ranks = saved(ranks, i)
         history.append(ranks)
-    links.unpersist()
+    for frame in cached:
+        frame.unpersist()
     return history
 
 

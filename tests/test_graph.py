@@ -87,3 +87,18 @@ def test_anomalies(spark):
     lines = spark.createDataFrame([(v,) for v in ["a b", "a b ", "a  b", "a b c", " a", "a"]], "value string")
     got = sorted(spark_rows(gr.edge_line_anomalies(lines)))
     assert got == sorted([("a  b", 3), ("a b c", 3), (" a", 2), ("a", 1)])
+
+
+def test_partitioned_rank_path_with_split_sources_matches(spark, sf001):
+    # Forces the path for ranks too many to broadcast, with sources split into
+    # chunks of three links, so every multi-link source is spread out.
+    history = gr.rank_rounds(spark, gr.load_edges(spark, sf001), 10, broadcast_max_rows=0, per_chunk=3, save_every=4)
+    assert_same_rows(spark_rows(history[-1]), duckdb_rows(sf001, gr.PAGE_RANK_SQL))
+    trace = duckdb_rows(sf001, gr.PAGE_RANK_TRACE_SQL)
+    assert_same_rows(spark_rows(gr.rank_trace(history)), trace)
+
+
+def test_hot_chunks_are_bounded(spark, sf001):
+    links = gr.rank_links(gr.load_edges(spark, sf001))
+    n_links = links.count()
+    assert gr.hot_chunks(links, 3).count() <= 2 * n_links / 3
