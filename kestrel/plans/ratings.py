@@ -170,9 +170,11 @@ def upsert_ratings(spark: SparkSession, updates: DataFrame, target: str) -> Data
     """
     try:
         current = spark.read.parquet(target).select("userId", "movieId", "rating", "timestamp")
-        merged = latest_per_pair(current.unionByName(updates.select(*current.columns)))
     except AnalysisException:
-        merged = latest_per_pair(updates)
+        # First load: nothing to merge with and nothing being overwritten.
+        latest_per_pair(updates).write.mode("errorifexists").parquet(target)
+        return spark.read.parquet(target)
+    merged = latest_per_pair(current.unionByName(updates.select(*current.columns)))
     merged.checkpoint(eager=True).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
