@@ -52,9 +52,9 @@ def imdb_url(imdb_id) -> F.Column:
 
 
 def genre_list(genres="genres") -> F.Column:
-    """A movie's genres: its genres text split at ``|``; ``(no genres listed)`` is one name."""
+    """A movie's distinct genres: its genres text split at ``|``; ``(no genres listed)`` is one name."""
     genres = F.col(genres) if isinstance(genres, str) else genres
-    return F.split(genres, r"\|", -1)
+    return F.array_distinct(F.split(genres, r"\|", -1))
 
 
 # --- one user's top ten -----------------------------------------------------
@@ -361,7 +361,7 @@ LIMIT 10
 
 GENRE_RATING_STATS_SQL = f"""
 WITH {TYPED_RATINGS}, {TYPED_MOVIES},
-genres AS (SELECT movieId, unnest(string_split(genres, '|')) AS genre FROM typed_movies)
+genres AS (SELECT movieId, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM typed_movies)
 SELECT g.genre, CAST(count(r.rating) AS BIGINT) AS ratings, avg(r.rating) AS avg_rating
 FROM genres g JOIN typed_ratings r ON g.movieId = r.movieId
 WHERE r.rating IS NOT NULL
@@ -370,13 +370,13 @@ GROUP BY g.genre
 
 MOVIES_PER_GENRE_SQL = """
 SELECT genre, CAST(count(*) AS BIGINT) AS movies
-FROM (SELECT unnest(string_split(genres, '|')) AS genre FROM movies)
+FROM (SELECT unnest(list_distinct(string_split(genres, '|'))) AS genre FROM movies)
 GROUP BY genre
 """
 
 USER_GENRE_PROFILE_SQL = f"""
 WITH {TYPED_RATINGS}, {TYPED_MOVIES},
-genres AS (SELECT movieId, unnest(string_split(genres, '|')) AS genre FROM typed_movies)
+genres AS (SELECT movieId, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM typed_movies)
 SELECT r.userId, g.genre, CAST(count(r.rating) AS BIGINT) AS ratings, avg(r.rating) AS avg_rating
 FROM genres g JOIN typed_ratings r ON g.movieId = r.movieId
 WHERE r.rating IS NOT NULL AND r.userId IS NOT NULL

@@ -100,3 +100,9 @@ def test_plan_pushes_the_user_filter_below_the_join_and_fuses_top_k(spark, sf001
 def test_uniform_column_is_in_range(spark, sf001):
     rows = mv.uniform_column_job(spark, sf001).agg(F.min("u"), F.max("u")).first()
     assert -1.0 <= rows[0] and rows[1] < 1.0
+
+
+def test_a_repeated_genre_counts_once(spark):
+    m, r, _ = _tables(spark, [("1", "A", "Drama|Drama|War")], [("5", "1", "4", "1"), ("6", "1", "2", "1")], [])
+    assert sorted(spark_rows(mv.movies_per_genre(m))) == [("Drama", 1), ("War", 1)]
+    assert sorted(spark_rows(mv.genre_rating_stats(m, r))) == [("Drama", 2, 3.0), ("War", 2, 3.0)]
