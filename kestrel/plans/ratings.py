@@ -160,23 +160,37 @@ def latest_per_pair(ratings: DataFrame) -> DataFrame:
     return best.select("userId", "movieId", F.col("w.rating").alias("rating"), F.col("w.timestamp").alias("timestamp"))
 
 
-def upsert_ratings(spark: SparkSession, updates: DataFrame, target: str) -> DataFrame:
-    """Merge ``updates`` into the current-ratings table at ``target`` and return the table.
+VERSION = "version"
 
-    Rows of the target and the updates compete per (userId, movieId) by
-    :func:`latest_per_pair`, so applying the same updates again changes
-    nothing. The merged rows are checkpointed before the target is replaced,
-    which cuts their lineage from the files being overwritten.
+
+def current_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest version of a current-ratings table."""
+    versions = spark.read.parquet(table_path)
+    newest = versions.agg(F.max(VERSION)).first()[0]
+    return spark.read.parquet(f"{table_path}/{VERSION}={newest}")
+
+
+def upsert_ratings(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
+    """Merge ``updates`` into the current-ratings table at ``table_path`` and return the table.
+
+    Rows of the table and the updates compete per (userId, movieId) by
+    :func:`latest_per_pair`, so applying the same updates again gives the
+    same rows. Each merge appends the whole merged table as a new folder
+    ``version=<n>`` and readers take the newest, so no earlier version is
+    deleted or rewritten while it is being read, and two merges racing for
+    one version number fail instead of losing rows.
     """
     try:
-        current = spark.read.parquet(target).select("userId", "movieId", "rating", "timestamp")
+        newest = spark.read.parquet(table_path).agg(F.max(VERSION)).first()[0]
     except AnalysisException:
-        # First load: nothing to merge with and nothing being overwritten.
-        latest_per_pair(updates).write.mode("errorifexists").parquet(target)
-        return spark.read.parquet(target)
-    merged = latest_per_pair(current.unionByName(updates.select(*current.columns)))
-    merged.checkpoint(eager=True).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+        newest = None
+    if newest is None:
+        merged, version = latest_per_pair(updates), 0
+    else:
+        current = spark.read.parquet(f"{table_path}/{VERSION}={newest}").select(*RATINGS_FIELDS)
+        merged, version = latest_per_pair(current.unionByName(updates.select(*RATINGS_FIELDS))), newest + 1
+    merged.write.mode("errorifexists").parquet(f"{table_path}/{VERSION}={version}")
+    return current_table(spark, table_path)
 
 
 def current_ratings_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -210,16 +224,17 @@ def approx_rating_median(ratings: DataFrame) -> DataFrame:
 # --- conversion ---------------------------------------------------------------------
 
 
-def csv_to_json(spark: SparkSession, csv_path: str, json_path: str) -> DataFrame:
+def csv_to_json(spark: SparkSession, csv_path: str, json_path: str, mode: str = "errorifexists") -> DataFrame:
     """Convert a ratings CSV file to JSON Lines, every value kept as its text.
 
     The header names the columns and nothing is typed, so junk text and
-    millisecond timestamps pass through. Earlier output at ``json_path`` is
-    replaced; null fields are omitted from the written lines. Returns the
-    written rows, read back with the same string schema.
+    millisecond timestamps pass through; null fields are omitted from the
+    written lines. ``mode`` is the caller's choice of save mode: the default
+    fails when ``json_path`` exists, ``overwrite`` replaces earlier output.
+    Returns the written rows, read back with the same string schema.
     """
     rows = read_csv_text(spark, csv_path, RATINGS_FIELDS)
-    rows.write.mode("overwrite").json(json_path)
+    rows.write.mode(mode).json(json_path)
     return spark.read.schema(rows.schema).json(json_path)
 
 

@@ -116,3 +116,12 @@ def test_per_year_ignores_session_time_zone(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(got, duckdb_rows(sf001, rt.RATINGS_PER_YEAR_SQL))
     assert F is not None
+
+
+def test_upsert_keeps_earlier_versions(spark, tmp_path):
+    target = tmp_path / "current"
+    rt.upsert_ratings(spark, _typed(spark, [("1", "1", "3.0", "10")]), str(target))
+    rt.upsert_ratings(spark, _typed(spark, [("1", "1", "4.0", "11")]), str(target))
+    assert sorted(p.name for p in target.iterdir() if p.is_dir()) == ["version=0", "version=1"]
+    assert spark_rows(spark.read.parquet(str(target / "version=0"))) == [(1, 1, 3.0, 10)]
+    assert spark_rows(rt.current_table(spark, str(target))) == [(1, 1, 4.0, 11)]
