@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duckdb_rows, spark_rows
 from kestrel.plans import ratings as rt
@@ -115,7 +114,6 @@ def test_per_year_ignores_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same_rows(got, duckdb_rows(sf001, rt.RATINGS_PER_YEAR_SQL))
-    assert F is not None
 
 
 def test_upsert_keeps_earlier_versions(spark, tmp_path):
