@@ -104,7 +104,11 @@ def test_estimates_within_bounds(spark, sf001):
 def test_ratings_sorted_plan_keeps_rows_distributed(spark, sf001):
     plan = rt.ratings_sorted_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "rangepartitioning" in plan
-    assert "SinglePartition" not in plan.split("BroadcastExchange")[0] or "Window" in plan
+    # Only the small per-partition offsets table may pass through one partition;
+    # it is the broadcast side, printed after the row side.
+    rows_side, offsets_side = plan.split("BroadcastExchange", 1)
+    assert "SinglePartition" not in rows_side
+    assert "SinglePartition" in offsets_side
 
 
 def test_per_year_ignores_session_time_zone(spark, sf001):
