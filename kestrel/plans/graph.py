@@ -26,8 +26,10 @@ DAMPING = 0.85
 ROUNDS = 10
 # Rounds between saved rank tables when only the final ranks are wanted.
 SAVE_EVERY = 5
-# Ranks are broadcast to the links while they have at most this many rows.
+# Ranks are broadcast to the links while they have at most this many rows
+# and bytes; larger rank tables move to the links by a shuffle instead.
 RANK_BROADCAST_MAX_ROWS = 1_000_000
+RANK_BROADCAST_MAX_BYTES = 128 * 1024 * 1024
 
 
 # --- parsing ------------------------------------------------------------------
@@ -189,18 +191,26 @@ def rank_round(
     return summed.select(F.col("dst").alias("id"), (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("rank"))
 
 
-def ranks_fit_broadcast(links: DataFrame, max_rows: int | None = None) -> bool:
-    """Whether every round's ranks fit the broadcast bound.
+def ranks_fit_broadcast(links: DataFrame, max_rows: int | None = None, max_bytes: int = RANK_BROADCAST_MAX_BYTES) -> bool:
+    """Whether every round's ranks fit the broadcast bounds on rows and bytes.
 
-    Ranked pages are sources (round 0) or targets (later rounds), so they
-    never outnumber the distinct links; only when the links exceed the bound
-    are the distinct pages counted.
+    Ranked pages are sources (round 0) or targets (later rounds), so the
+    links' row count and the bytes of their page ids bound every round's
+    ranks; only when that bound is too loose are the distinct pages measured.
     """
     bound = RANK_BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    if links.count() <= bound:
+
+    def fits(pages_rows: int, id_bytes: int) -> bool:
+        # Each rank row is its page id plus an eight-byte rank.
+        return pages_rows <= bound and id_bytes + 8 * pages_rows <= max_bytes
+
+    id_bytes = F.coalesce(F.sum(F.octet_length("src") + F.octet_length("dst")), F.lit(0))
+    n_links, link_bytes = links.agg(F.count(F.lit(1)), id_bytes).first()
+    if fits(n_links, link_bytes):
         return True
     pages = links.select(F.col("src").alias("id")).union(links.select(F.col("dst").alias("id"))).distinct()
-    return pages.count() <= bound
+    n_pages, page_bytes = pages.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("id")), F.lit(0))).first()
+    return fits(n_pages, page_bytes)
 
 
 # --- ranks too many to broadcast: links partitioned once by (source, chunk) ---------

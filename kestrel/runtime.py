@@ -15,9 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Dimension tables (movies, links, per-file offsets) are broadcast only when
-# their row count is at most this; beyond it the join falls back to a shuffle
-# join, where adaptive execution splits skewed partitions.
+# they have at most this many rows and about this many bytes of data; beyond
+# either bound the join falls back to a shuffle join, where adaptive
+# execution splits skewed partitions.
 DEFAULT_BROADCAST_MAX_ROWS = 2_000_000
+DEFAULT_BROADCAST_MAX_BYTES = 256 * 1024 * 1024
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -47,13 +49,19 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/kestrel-runs/{label}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting that it has at most ``max_rows`` rows.
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring that it is small.
 
-    Above the bound the frame is returned unmarked, so the planner uses a
-    shuffle join instead of shipping an unbounded table to every executor.
+    One aggregation counts the rows and the bytes of their JSON text, a
+    close stand-in for their size in memory. Above either bound the frame is
+    returned unmarked, so the planner uses a shuffle join instead of shipping
+    an unbounded table to every executor.
     """
-    if df.count() <= max_rows:
+    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
+    rows, data_bytes = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    if rows <= max_rows and data_bytes <= max_bytes:
         return F.broadcast(df)
     return df
 

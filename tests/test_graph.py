@@ -102,3 +102,11 @@ def test_hot_chunks_are_bounded(spark, sf001):
     links = gr.rank_links(gr.load_edges(spark, sf001))
     n_links = links.count()
     assert gr.hot_chunks(links, 3).count() <= 2 * n_links / 3
+
+
+def test_rank_broadcast_decision_bounds_rows_and_bytes(spark):
+    lines = spark.createDataFrame([("a b",), ("b c",), ("c a",)], "value string")
+    links = gr.rank_links(gr.parse_edges(lines))
+    assert gr.ranks_fit_broadcast(links)
+    assert not gr.ranks_fit_broadcast(links, max_rows=2)
+    assert not gr.ranks_fit_broadcast(links, max_bytes=20)

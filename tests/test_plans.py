@@ -61,3 +61,18 @@ def test_filter_and_columns_reach_the_scan(spark, sf0001):
     assert "ReadSchema: struct<value:string,_tmp_metadata_row_index:bigint>" in plan
     rows_side = plan.split("BroadcastExchange", 1)[0]
     assert "Filter" in rows_side
+
+
+def test_broadcast_only_after_a_size_check(spark):
+    from kestrel.runtime import broadcast_if_small
+
+    small = spark.range(10).selectExpr("id", "repeat('x', 10) AS s")
+    big = spark.range(10).selectExpr("id", "repeat('x', 1000) AS s")
+    probe = spark.range(100)
+    assert "BroadcastHashJoin" in _plan(probe.join(broadcast_if_small(small, max_bytes=1000), "id"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in _plan(probe.join(broadcast_if_small(big, max_bytes=1000), "id"))
+        assert "BroadcastHashJoin" not in _plan(probe.join(broadcast_if_small(small, max_rows=5), "id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
