@@ -3,9 +3,11 @@
 Edges stay flat (one row per link) everywhere, so no page's neighbour list
 has to fit in memory. Counts and degrees are aggregates that combine on the
 map side, which keeps hub pages (many in-links) from concentrating in one
-task. The rank recurrence joins each round's ranks to the links: ranks are
-broadcast while their row count is bounded, otherwise both sides shuffle and
-adaptive execution splits a page with a huge out-list.
+task. The rank recurrence joins each round's ranks to the links, which are
+persisted once: ranks are broadcast while their rows and bytes are bounded;
+otherwise the links are partitioned once by (source, chunk), a page with a
+huge out-list being split into chunks, and each round shuffles only the
+ranks to them.
 """
 
 from __future__ import annotations

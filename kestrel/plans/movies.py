@@ -2,8 +2,8 @@
 
 Movies and links are dimensions (one copy for the whole data set); ratings is
 the fact table and may hold one movie in a tenth of its rows. Dimensions are
-broadcast after a row-count check, so the hot movie never concentrates in a
-shuffle partition; above the bound, adaptive execution splits skewed joins.
+broadcast after a check of their rows and bytes, so the hot movie never lands in one
+shuffle partition; above the bounds, adaptive execution splits skewed joins.
 """
 
 from __future__ import annotations
