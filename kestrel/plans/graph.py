@@ -168,10 +168,14 @@ def graph_summary(edges: DataFrame) -> DataFrame:
 
 
 def rank_links(edges: DataFrame) -> DataFrame:
-    """Distinct links with their source's out-degree: ``src, dst, outdeg``."""
+    """Distinct links with their source's out-degree: ``src, dst, outdeg``.
+
+    The degree table has one row per source; it is broadcast when measured
+    small, so the links are not shuffled by source to meet it.
+    """
     links = distinct_edges(edges)
     degree = links.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("outdeg"))
-    return links.join(degree, "src").select("src", "dst", "outdeg")
+    return links.join(broadcast_if_small(degree), "src").select("src", "dst", "outdeg")
 
 
 def rank_round(
@@ -292,9 +296,13 @@ def rank_rounds(
     input of the next.
     """
     work_dir = work_dir or run_dir(spark, "page_rank")
-    links = rank_links(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    # Distinct links are kept while the degrees are measured and joined.
+    distinct = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
+    links = rank_links(distinct).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [links]
-    if ranks_fit_broadcast(links, broadcast_max_rows):
+    fits = ranks_fit_broadcast(links, broadcast_max_rows)
+    distinct.unpersist()
+    if fits:
 
         def step(ranks: DataFrame) -> DataFrame:
             return rank_round(links, ranks, base, damping, True)
