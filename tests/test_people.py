@@ -98,3 +98,17 @@ def test_empty_people(spark):
     empty = pp.parse_people(_lines(spark, []))
     assert pp.age_sum_of_squares(empty).first()[0] == 0
     assert tuple(pp.age_stats(empty).first()) == (None, None, None)
+
+
+def test_text_numbering_orders_files_by_path(spark, tmp_path):
+    folder = tmp_path / "texts"
+    folder.mkdir()
+    (folder / "b.txt").write_text("".join(f"b{i}\n" for i in range(3000)))
+    (folder / "a.txt").write_text("".join(f"a{i}\n" for i in range(2000)))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        got = sorted(spark_rows(numbered_text(spark, str(folder))))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    want = [f"a{i}" for i in range(2000)] + [f"b{i}" for i in range(3000)]
+    assert got == [(i + 1, v) for i, v in enumerate(want)]
