@@ -8,6 +8,7 @@ side: a word that fills a third of the text sends one partial count per task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,10 +59,11 @@ def approx_distinct_words(lines: DataFrame) -> DataFrame:
 def heavy_hitter_words(lines: DataFrame, support: float = HEAVY_HITTER_SUPPORT) -> DataFrame:
     """Tokens whose count is at least ``support`` of all tokens, with their counts.
 
-    The total is one scalar aggregate; the counts combine on the map side,
-    so only reduced rows are shuffled.
+    The counts combine on the map side, so only reduced rows are shuffled;
+    they are persisted so the total (one scalar) and the filter share one
+    counting pass.
     """
-    counts = word_count(lines)
+    counts = word_count(lines).persist(StorageLevel.MEMORY_AND_DISK)
     total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
     return counts.filter(F.col("count") >= F.lit(support * total))
 
