@@ -72,8 +72,12 @@ def user_top_movies(movies: DataFrame, ratings: DataFrame, links: DataFrame, use
     The link join comes before the cut, so a movie without links never takes
     a place; repeat ratings of one movie are not merged.
     """
-    enriched = rated_by_user(movies, ratings, user_id).join(links, "movieId")
-    return top_k(enriched, top_order(), k)
+    return top_of_rated(rated_by_user(movies, ratings, user_id), links, k)
+
+
+def top_of_rated(rated: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` best of a user's rated movies that have a links row."""
+    return top_k(rated.join(links, "movieId"), top_order(), k)
 
 
 def user_rating_count(movies: DataFrame, ratings: DataFrame, user_id: int = 5) -> DataFrame:
@@ -109,11 +113,12 @@ def run_user_top_movies(spark: SparkSession, data_dir: str, output_root: str, us
     Fails when that folder exists. Returns the saved rows, read back.
     """
     movies, links = load_dimensions(spark, data_dir)
-    ratings = load_ratings(spark, data_dir)
-    count = user_rating_count(movies, ratings, user_id).first()["ratings"]
-    log.info("user %s has %s ratings of existing movies", user_id, count)
+    # One scan of the ratings: the user's few rows serve both the count and the list.
+    rated = rated_by_user(movies, load_ratings(spark, data_dir), user_id).persist(StorageLevel.MEMORY_AND_DISK)
+    log.info("user %s has %s ratings of existing movies", user_id, rated.count())
     target = f"{output_root.rstrip('/')}/topratings/user/{int(user_id)}"
-    write_json(user_top_movies(movies, ratings, links, user_id, k).coalesce(1), target, "errorifexists")
+    write_json(top_of_rated(rated, links, k).coalesce(1), target, "errorifexists")
+    rated.unpersist()
     return read_json(spark, target, TOP_MOVIES_SCHEMA)
 
 
