@@ -12,6 +12,8 @@ ranks to them.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -361,6 +363,28 @@ def rank_trace(history: list[DataFrame]) -> DataFrame:
     return trace
 
 
+def rank_convergence(history: list[DataFrame]) -> DataFrame:
+    """Per round from 1: how far ranks still move, and pages that enter or leave.
+
+    ``max_change`` is the largest absolute rank change among pages ranked in
+    both this round and the previous one (null when there is none).
+    """
+    per_round = []
+    for i in range(1, len(history)):
+        before = history[i - 1].select("id", F.col("rank").alias("before"))
+        after = history[i].select("id", F.col("rank").alias("after"))
+        both = before.join(after, "id", "full_outer")
+        per_round.append(
+            both.agg(
+                F.lit(i).cast("int").alias("round"),
+                F.max(F.abs(F.col("after") - F.col("before"))).alias("max_change"),
+                F.count_if(F.col("before").isNull()).alias("entered"),
+                F.count_if(F.col("after").isNull()).alias("left"),
+            )
+        )
+    return reduce(DataFrame.unionByName, per_round)
+
+
 def top_ranked(ranks: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-ranked pages, ties by id, numbered 1 to k."""
     ranked = top_k(ranks, [F.desc("rank"), F.asc("id")], k, rank_name="position")
@@ -438,6 +462,10 @@ def page_rank_trace_job(spark: SparkSession, data_dir: str, rounds: int = ROUNDS
     return rank_trace(rank_rounds(spark, load_edges(spark, data_dir), rounds))
 
 
+def rank_convergence_job(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    return rank_convergence(rank_rounds(spark, load_edges(spark, data_dir), rounds))
+
+
 def top_ranked_pages_job(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return top_ranked(page_rank(spark, load_edges(spark, data_dir)), k)
 
@@ -525,3 +553,11 @@ TOP_RANKED_PAGES_SQL = _rank_rounds_sql(ROUNDS) + f"""
 SELECT CAST(row_number() OVER (ORDER BY rank DESC, id) AS INTEGER) AS position, id, rank
 FROM r{ROUNDS} ORDER BY rank DESC, id LIMIT 10
 """
+
+RANK_CONVERGENCE_SQL = _rank_rounds_sql(ROUNDS) + "\n" + "\nUNION ALL\n".join(
+    f"SELECT CAST({i} AS INTEGER) AS round, max(abs(b.rank - a.rank)) AS max_change, "
+    f"CAST(count(*) FILTER (WHERE a.id IS NULL) AS BIGINT) AS entered, "
+    f"CAST(count(*) FILTER (WHERE b.id IS NULL) AS BIGINT) AS \"left\" "
+    f"FROM r{i - 1} a FULL OUTER JOIN r{i} b ON a.id = b.id"
+    for i in range(1, ROUNDS + 1)
+)

@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from kestrel.functions.hashing import uniform_from_key
 from kestrel.operators.topk import top_k, top_k_per_group
+from kestrel.plans.ratings import MAX_SECONDS, utc_year
 from kestrel.plans.typed_sql import TYPED_LINKS, TYPED_MOVIES, TYPED_RATINGS
 from kestrel.runtime import broadcast_if_small, run_dir
 from kestrel.sources.sinks import read_json, write_json
@@ -184,6 +185,25 @@ def genre_rating_stats(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     return per_genre.select("genre", "ratings", (F.col("total") / F.col("ratings")).alias("avg_rating"))
 
 
+def ratings_by_genre_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Per genre and UTC calendar year: count and mean of non-null ratings.
+
+    Timestamps that are null, negative or not in seconds are left out, as in
+    the per-year count. Ratings are reduced per (movie, year) before the
+    genres multiply them.
+    """
+    ts = F.col("timestamp")
+    placed = ratings.filter(ts.isNotNull() & (ts >= 0) & (ts < MAX_SECONDS) & F.col("rating").isNotNull())
+    per_movie_year = placed.groupBy("movieId", utc_year(ts).alias("year")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total")
+    )
+    genres = movies.select("movieId", F.explode(genre_list()).alias("genre"))
+    per_genre = per_movie_year.join(genres, "movieId").groupBy("genre", "year").agg(
+        F.sum("n").alias("ratings"), F.sum("total").alias("total")
+    )
+    return per_genre.select("genre", "year", "ratings", (F.col("total") / F.col("ratings")).alias("avg_rating"))
+
+
 def movies_per_genre(movies: DataFrame) -> DataFrame:
     """How many movies rows carry each genre."""
     return movies.select(F.explode(genre_list()).alias("genre")).groupBy("genre").agg(
@@ -272,6 +292,11 @@ def genre_rating_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_rating_stats(movies, load_ratings(spark, data_dir))
 
 
+def ratings_by_genre_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    movies, _ = load_dimensions(spark, data_dir)
+    return ratings_by_genre_year(movies, load_ratings(spark, data_dir))
+
+
 def movies_per_genre_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return movies_per_genre(load_movies(spark, data_dir))
 
@@ -414,3 +439,13 @@ SELECT movieId,
        CAST(('0x' || substr(md5(movieId), 1, 8))::UBIGINT AS DOUBLE) / 4294967296.0 * 2 - 1 AS u
 FROM movies
 """
+
+RATINGS_BY_GENRE_YEAR_SQL = f"""
+WITH {TYPED_RATINGS}, {TYPED_MOVIES},
+genres AS (SELECT movieId, unnest(list_distinct(string_split(genres, '|'))) AS genre FROM typed_movies)
+SELECT g.genre, CAST(year(DATE '1970-01-01' + CAST(floor(r."timestamp" / 86400) AS INTEGER)) AS INTEGER) AS year,
+       CAST(count(*) AS BIGINT) AS ratings, avg(r.rating) AS avg_rating
+FROM genres g JOIN typed_ratings r ON g.movieId = r.movieId
+WHERE r.rating IS NOT NULL AND r."timestamp" IS NOT NULL AND r."timestamp" >= 0 AND r."timestamp" < 10000000000
+GROUP BY 1, 2
+"""

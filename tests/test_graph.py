@@ -25,6 +25,7 @@ ORACLE_CASES = [
     (gr.page_rank_job, gr.PAGE_RANK_SQL),
     (gr.page_rank_trace_job, gr.PAGE_RANK_TRACE_SQL),
     (gr.top_ranked_pages_job, gr.TOP_RANKED_PAGES_SQL),
+    (gr.rank_convergence_job, gr.RANK_CONVERGENCE_SQL),
 ]
 
 

@@ -22,6 +22,7 @@ ORACLE_CASES = [
     (mv.orphan_ratings_job, mv.ORPHAN_RATINGS_SQL),
     (mv.movie_link_urls_job, mv.MOVIE_LINK_URLS_SQL),
     (mv.uniform_column_job, mv.UNIFORM_COLUMN_SQL),
+    (mv.ratings_by_genre_year_job, mv.RATINGS_BY_GENRE_YEAR_SQL),
 ]
 
 
