@@ -72,3 +72,25 @@ def test_people_parse_matches_brute_force(spark, people):
     got = sorted((r.name, r.age) for r in pp.parse_people(df).collect())
     want = sorted((name.strip(" \t"), age) for name, age, _ in people)
     assert got == want
+
+
+ROW = st.tuples(st.one_of(st.none(), st.integers(0, 3)), st.one_of(st.none(), st.sampled_from([0.5, 4.0, 5.0])))
+
+
+@SETTINGS
+@given(st.lists(ROW, max_size=60), st.integers(1, 6))
+def test_sorted_positions_are_gap_free_and_ordered(spark, rows, parts):
+    from pyspark.sql import functions as F
+
+    from kestrel.operators.numbering import with_sorted_positions
+
+    df = spark.createDataFrame(rows, "k bigint, r double").repartition(parts)
+    placed = with_sorted_positions(df, [F.desc_nulls_last("r"), F.asc_nulls_last("k")])
+    got = sorted((p.position, p.k, p.r) for p in placed.collect())
+    assert [g[0] for g in got] == list(range(1, len(rows) + 1))
+
+    def key(row):
+        k, r = row
+        return (r is None, -(r or 0.0), k is None, k or 0)
+
+    assert [(g[1], g[2]) for g in got] == sorted(rows, key=key)
