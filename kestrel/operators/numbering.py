@@ -14,17 +14,23 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.runtime import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small
+from kestrel.runtime import DEFAULT_BROADCAST_MAX_BYTES, DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small
 
 _FILE, _SPLIT, _POS = "_kestrel_file", "_kestrel_split", "_kestrel_pos"
 
 
-def _number_located(located: DataFrame, columns: list[str], name: str, max_splits: int | None = None) -> DataFrame:
+# Bytes of one offsets row besides its file path: split, first position, offset.
+_OFFSET_ROW_BYTES = 40
+
+
+def _number_located(
+    located: DataFrame, columns: list[str], name: str, max_splits: int | None = None, max_bytes: int | None = None
+) -> DataFrame:
     """Turn (file, split, position) into 1-based numbers in (file, split, position) order.
 
-    ``max_splits`` is a bound on the number of splits known from the layout
-    (files listed, partitions planned); under the broadcast bound the offsets
-    are broadcast without first counting them.
+    ``max_splits`` and ``max_bytes`` bound the offsets table from the layout
+    (files listed, partitions planned); under the broadcast bounds the
+    offsets are broadcast without first measuring them.
     """
     splits = located.groupBy(_FILE, _SPLIT).agg(
         F.count(F.lit(1)).alias("_n"), F.min(_POS).alias("_first")
@@ -33,7 +39,8 @@ def _number_located(located: DataFrame, columns: list[str], name: str, max_split
     offsets = splits.select(
         _FILE, _SPLIT, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    if max_splits is not None and max_splits <= DEFAULT_BROADCAST_MAX_ROWS:
+    known = max_splits is not None and max_bytes is not None
+    if known and max_splits <= DEFAULT_BROADCAST_MAX_ROWS and max_bytes <= DEFAULT_BROADCAST_MAX_BYTES:
         offsets = F.broadcast(offsets)
     else:
         offsets = broadcast_if_small(offsets)
@@ -56,7 +63,9 @@ def numbered_parquet(spark: SparkSession, path: str, columns: list[str] | None =
         F.lit(0).cast("bigint").alias(_SPLIT),
         F.col("_metadata.row_index").alias(_POS),
     )
-    return _number_located(located, columns, name, max_splits=len(scan.inputFiles()))
+    files = scan.inputFiles()
+    size = sum(len(f.encode()) + _OFFSET_ROW_BYTES for f in files)
+    return _number_located(located, columns, name, max_splits=len(files), max_bytes=size)
 
 
 def numbered_text(spark: SparkSession, path: str, name: str = "id", **options) -> DataFrame:
@@ -101,4 +110,4 @@ def with_sorted_positions(df: DataFrame, order: list[Column], name: str = "posit
         F.monotonically_increasing_id().alias(_POS),
     ).persist(StorageLevel.MEMORY_AND_DISK)
     # The sort has at most one range partition per shuffle partition.
-    return _number_located(tagged, columns, name, max_splits=partitions)
+    return _number_located(tagged, columns, name, max_splits=partitions, max_bytes=partitions * _OFFSET_ROW_BYTES)
