@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
 from kestrel.operators.numbering import numbered_text, with_sorted_positions
+from kestrel.plans.graph import page_rank, parse_edges
 
 
 @F.pandas_udf(BooleanType())
@@ -43,7 +44,10 @@ def main(folder: str) -> None:
     rows = rows.filter(fail_first_attempt(F.col("k")))
     placed = with_sorted_positions(rows, [F.asc("g"), F.desc("k")])
     positions = [(r.position, r.g, r.k) for r in placed.collect()]
-    print(json.dumps({"lines": lines, "positions": positions}))
+    edge_lines = spark.createDataFrame([(f"p{i % 50} p{i * 13 % 50}",) for i in range(400)], "value string")
+    edges = parse_edges(edge_lines.repartition(4).filter(fail_first_attempt(F.col("value"))))
+    ranks = {r.id: r.rank for r in page_rank(spark, edges, rounds=4, save_every=2).collect()}
+    print(json.dumps({"lines": lines, "positions": positions, "ranks": ranks}))
 
 
 if __name__ == "__main__":

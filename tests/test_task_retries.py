@@ -26,3 +26,14 @@ def test_results_survive_task_retries(tmp_path):
     got = sorted(map(tuple, result["positions"]))
     assert [p for p, _, _ in got] == list(range(1, 2001))
     assert [(g, k) for _, g, k in got] == want_rows
+    edges = sorted({(f"p{i % 50}", f"p{i * 13 % 50}") for i in range(400)})
+    outdeg = {s: sum(1 for e in edges if e[0] == s) for s, _ in edges}
+    ranks = {s: 1.0 for s, _ in edges}
+    for _ in range(4):
+        incoming: dict[str, float] = {}
+        for s, d in edges:
+            if s in ranks:
+                incoming[d] = incoming.get(d, 0.0) + ranks[s] / outdeg[s]
+        ranks = {p: 0.15 + 0.85 * v for p, v in incoming.items()}
+    assert result["ranks"].keys() == ranks.keys()
+    assert all(abs(result["ranks"][p] - ranks[p]) < 1e-9 for p in ranks)
