@@ -68,6 +68,7 @@ def reverse_edges(edges: DataFrame) -> DataFrame:
 
 
 def distinct_edges(edges: DataFrame) -> DataFrame:
+    """The distinct (src, dst) links; self-links stay."""
     return edges.select("src", "dst").distinct()
 
 
@@ -392,9 +393,12 @@ def top_ranked(ranks: DataFrame, k: int = 10) -> DataFrame:
 
 
 # --- jobs over a data set folder -------------------------------------------------
+# Each NAME_job(spark, data_dir) reads the tables it needs from a data set
+# folder of one Parquet table per name and runs NAME above on them.
 
 
 def load_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parsed links of the data set's edge-list lines."""
     return parse_edges(read_table(spark, data_dir, "link_lines"))
 
 

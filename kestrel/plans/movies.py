@@ -252,6 +252,8 @@ def uniform_column(raw_movies: DataFrame) -> DataFrame:
 
 
 # --- jobs over a data set folder ---------------------------------------------
+# Each NAME_job(spark, data_dir) reads the tables it needs from a data set
+# folder of one Parquet table per name and runs NAME above on them.
 
 
 def user_top_movies_job(spark: SparkSession, data_dir: str, user_id: int = 5, output_root: str | None = None) -> DataFrame:

@@ -67,12 +67,14 @@ def people_accounts(people: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def age_stats(people: DataFrame) -> DataFrame:
+    """One row: minimum, maximum and mean age (the mean as a double)."""
     return people.agg(
         F.min("age").alias("min_age"), F.max("age").alias("max_age"), F.avg("age").alias("avg_age")
     )
 
 
 def age_histogram(people: DataFrame) -> DataFrame:
+    """People per age."""
     return people.groupBy("age").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -120,6 +122,8 @@ def people_json(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 # --- jobs over a data set folder ---------------------------------------------------
+# Each NAME_job(spark, data_dir) reads the tables it needs from a data set
+# folder of one Parquet table per name and runs NAME above on them.
 
 
 def _people(spark: SparkSession, data_dir: str) -> DataFrame:

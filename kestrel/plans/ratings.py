@@ -239,6 +239,8 @@ def csv_to_json(spark: SparkSession, csv_path: str, json_path: str, mode: str =
 
 
 # --- jobs over a data set folder ---------------------------------------------------
+# Each NAME_job(spark, data_dir) reads the tables it needs from a data set
+# folder of one Parquet table per name and runs NAME above on them.
 
 
 def rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:

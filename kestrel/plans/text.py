@@ -69,14 +69,18 @@ def heavy_hitter_words(lines: DataFrame, support: float = HEAVY_HITTER_SUPPORT)
 
 
 def line_count(lines: DataFrame) -> DataFrame:
+    """One row: the number of lines, empty and repeated ones included."""
     return lines.agg(F.count(F.lit(1)).alias("lines"))
 
 
 def upper_lines(lines: DataFrame, column: str = "value") -> DataFrame:
+    """Every line upper-cased with the full Unicode mapping."""
     return lines.select(upper_text(F.col(column)).alias("value"))
 
 
 # --- jobs over a data set folder ---------------------------------------------------
+# Each NAME_job(spark, data_dir) reads the tables it needs from a data set
+# folder of one Parquet table per name and runs NAME above on them.
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,14 +108,17 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed movies of a data set folder."""
     return typed_movies(read_raw(spark, table_path(data_dir, "movies"), MOVIES_FIELDS))
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed ratings of a data set folder."""
     return typed_ratings(read_raw(spark, table_path(data_dir, "ratings"), RATINGS_FIELDS))
 
 
 def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed movie links of a data set folder."""
     return typed_links(read_raw(spark, table_path(data_dir, "movie_links"), LINKS_FIELDS))
 
 
