@@ -7,9 +7,12 @@ holds a large share of the rows is reduced locally first.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from kestrel.functions.numbers import is_decimal_text, is_integer_text
 from kestrel.operators.numbering import with_sorted_positions
@@ -161,13 +164,34 @@ def latest_per_pair(ratings: DataFrame) -> DataFrame:
 
 
 VERSION = "version"
+_VERSION_FOLDER = re.compile(r"/version=(\d+)/")
+CURRENT_SCHEMA = StructType(
+    [
+        StructField("userId", LongType()),
+        StructField("movieId", LongType()),
+        StructField("rating", DoubleType()),
+        StructField("timestamp", LongType()),
+    ]
+)
+
+
+def _newest_version(spark: SparkSession, table_path: str) -> int | None:
+    """The highest version folder of the table, from its file listing; None when there is no table.
+
+    Versions come from the folder names, not from the rows, so a version
+    written from an empty merge still counts.
+    """
+    try:
+        files = spark.read.parquet(table_path).inputFiles()
+    except AnalysisException:
+        return None
+    versions = [int(found.group(1)) for f in files if (found := _VERSION_FOLDER.search(f))]
+    return max(versions, default=None)
 
 
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The newest version of a current-ratings table."""
-    versions = spark.read.parquet(table_path)
-    newest = versions.agg(F.max(VERSION)).first()[0]
-    return spark.read.parquet(f"{table_path}/{VERSION}={newest}")
+    return spark.read.schema(CURRENT_SCHEMA).parquet(f"{table_path}/{VERSION}={_newest_version(spark, table_path)}")
 
 
 def upsert_ratings(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
@@ -180,14 +204,11 @@ def upsert_ratings(spark: SparkSession, updates: DataFrame, table_path: str) ->
     deleted or rewritten while it is being read, and two merges racing for
     one version number fail instead of losing rows.
     """
-    try:
-        newest = spark.read.parquet(table_path).agg(F.max(VERSION)).first()[0]
-    except AnalysisException:
-        newest = None
+    newest = _newest_version(spark, table_path)
     if newest is None:
         merged, version = latest_per_pair(updates), 0
     else:
-        current = spark.read.parquet(f"{table_path}/{VERSION}={newest}").select(*RATINGS_FIELDS)
+        current = spark.read.schema(CURRENT_SCHEMA).parquet(f"{table_path}/{VERSION}={newest}")
         merged, version = latest_per_pair(current.unionByName(updates.select(*RATINGS_FIELDS))), newest + 1
     merged.write.mode("errorifexists").parquet(f"{table_path}/{VERSION}={version}")
     return current_table(spark, table_path)

@@ -94,3 +94,40 @@ def test_sorted_positions_are_gap_free_and_ordered(spark, rows, parts):
         return (r is None, -(r or 0.0), k is None, k or 0)
 
     assert [(g[1], g[2]) for g in got] == sorted(rows, key=key)
+
+
+RATING_ROW = st.tuples(
+    st.sampled_from(["1", "2", None]),
+    st.sampled_from(["7", "8", "x"]),
+    st.sampled_from(["4.0", "2.5", None, "NA"]),
+    st.sampled_from(["10", "20", None]),
+)
+
+
+@SETTINGS
+@given(st.lists(RATING_ROW, max_size=25), st.randoms(use_true_random=False))
+def test_current_ratings_match_brute_force(spark, tmp_path_factory, rows, rng):
+    from kestrel.plans.ratings import upsert_ratings
+    from kestrel.sources.tables import typed_ratings
+
+    def num(v, kind):
+        return None if v is None or v in ("NA", "x") else kind(v)
+
+    typed = [(num(u, int), num(m, int), num(r, float), num(t, int)) for u, m, r, t in rows]
+    best: dict[tuple[int, int], tuple] = {}
+    for u, m, r, t in typed:
+        if u is None or m is None:
+            continue
+        key = (t is not None, t or 0, r is not None, r or 0.0)
+        old = best.get((u, m))
+        if old is None or key > (old[3] is not None, old[3] or 0, old[2] is not None, old[2] or 0.0):
+            best[(u, m)] = (u, m, r, t)
+    shuffled = list(rows)
+    rng.shuffle(shuffled)
+    schema = "userId string, movieId string, rating string, timestamp string"
+    target = str(tmp_path_factory.mktemp("current") / "table")
+    once = upsert_ratings(spark, typed_ratings(spark.createDataFrame(shuffled, schema)), target)
+    first = sorted(tuple(r) for r in once.collect())
+    again = upsert_ratings(spark, typed_ratings(spark.createDataFrame(rows, schema)), target)
+    assert first == sorted(best.values())
+    assert sorted(tuple(r) for r in again.collect()) == first
