@@ -131,3 +131,54 @@ def test_current_ratings_match_brute_force(spark, tmp_path_factory, rows, rng):
     again = upsert_ratings(spark, typed_ratings(spark.createDataFrame(rows, schema)), target)
     assert first == sorted(best.values())
     assert sorted(tuple(r) for r in again.collect()) == first
+
+
+NUMBER_TEXT = st.text(alphabet=list("0123456789+-.eE a\t"), max_size=8)
+
+
+@SETTINGS
+@given(st.lists(NUMBER_TEXT, max_size=40))
+def test_strict_typing_matches_brute_force(spark, texts):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from kestrel.functions.numbers import to_double, to_long
+
+    def as_long(t):
+        if re.fullmatch(r"[+-]?[0-9]+", t) and -(2**63) <= int(t) < 2**63:
+            return int(t)
+        return None
+
+    def as_double(t):
+        return float(t) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", t) else None
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [(r.t, r.l, r.d) for r in df.select("t", to_long(F.col("t")).alias("l"), to_double(F.col("t")).alias("d")).collect()]
+    assert got == [(t, as_long(t), as_double(t)) for t in texts]
+
+
+PAGES = st.sampled_from(["a", "b", "c", ""])
+
+
+@SETTINGS
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), PAGES), min_size=1, max_size=30))
+def test_graph_profiles_match_brute_force(spark, pairs):
+    lines = spark.createDataFrame([(f"{s} {d} x",) for s, d in pairs], "value string")
+    edges = gr.parse_edges(lines)
+    distinct = set(pairs)
+    sources = {s for s, _ in distinct}
+    targets = {d for _, d in distinct}
+    summary = gr.graph_summary(edges).first()
+    assert tuple(summary) == (
+        len(pairs),
+        len(distinct),
+        len(sources | targets),
+        len(sources),
+        len(targets - sources),
+        len({s for s, d in distinct if s == d}),
+    )
+    adjacency = {r.src: r.targets for r in gr.adjacency_lists(edges).collect()}
+    assert adjacency == {s: sorted({d for x, d in distinct if x == s}) for s in sources}
+    groups = {r.src: (r.links, r.targets) for r in gr.edge_groups(edges).collect()}
+    assert groups == {s: (sum(1 for x, _ in pairs if x == s), sorted(d for x, d in pairs if x == s)) for s in sources}
