@@ -182,3 +182,38 @@ def test_graph_profiles_match_brute_force(spark, pairs):
     assert adjacency == {s: sorted({d for x, d in distinct if x == s}) for s in sources}
     groups = {r.src: (r.links, r.targets) for r in gr.edge_groups(edges).collect()}
     assert groups == {s: (sum(1 for x, _ in pairs if x == s), sorted(d for x, d in pairs if x == s)) for s in sources}
+
+
+@SETTINGS
+@given(st.lists(st.tuples(LINE, st.integers(0, 5 * 3600 - 1)), max_size=30))
+def test_hourly_counts_match_brute_force(spark, rows):
+    import datetime as dt
+
+    from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
+
+    from kestrel.streaming.words import hourly_word_counts
+
+    start = dt.datetime(2026, 3, 1)
+    data = [(v, start + dt.timedelta(seconds=s, microseconds=7)) for v, s in rows]
+    schema = StructType([StructField("value", StringType()), StructField("received_at", TimestampNTZType())])
+    got = sorted(tuple(r) for r in hourly_word_counts(spark.createDataFrame(data, schema)).collect())
+    counts: dict[tuple, int] = {}
+    for v, t in data:
+        hour = t.replace(minute=0, second=0, microsecond=0)
+        for token in split_like_jvm(v) if v.strip(" ") or v == "" else []:
+            key = (hour, hour + dt.timedelta(hours=1), token)
+            counts[key] = counts.get(key, 0) + 1
+    assert got == sorted((*k, n) for k, n in counts.items())
+
+
+@SETTINGS
+@given(st.lists(LINE, max_size=30))
+def test_token_positions_match_brute_force(spark, lines):
+    from kestrel.plans.text import tokenize_numbered
+
+    numbered = spark.createDataFrame([(i + 1, v) for i, v in enumerate(lines)], "id bigint, value string")
+    got = sorted(tuple(r) for r in tokenize_numbered(numbered).collect())
+    want = sorted(
+        (i + 1, p + 1, t) for i, v in enumerate(lines) for p, t in enumerate(split_like_jvm(v) if v.strip(" ") or v == "" else [])
+    )
+    assert got == want
