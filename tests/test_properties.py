@@ -217,3 +217,35 @@ def test_token_positions_match_brute_force(spark, lines):
         (i + 1, p + 1, t) for i, v in enumerate(lines) for p, t in enumerate(split_like_jvm(v) if v.strip(" ") or v == "" else [])
     )
     assert got == want
+
+
+PERSON = st.fixed_dictionaries(
+    {},
+    optional={
+        "name": st.one_of(st.none(), st.text(alphabet=["a", "é", '"', "\\", "語", " "], max_size=6)),
+        "age": st.one_of(st.none(), st.integers(-(2**40), 2**40)),
+        "city": st.text(alphabet=["x", "y"], max_size=3),
+    },
+)
+
+
+@SETTINGS
+@given(st.lists(st.tuples(PERSON, st.booleans(), st.sampled_from(["", " ", "\t"])), max_size=20))
+def test_json_people_match_python(spark, people):
+    import json
+
+    lines = []
+    for person, reverse, pad in people:
+        items = list(person.items())
+        if reverse:
+            items.reverse()
+        lines.append(pad + json.dumps(dict(items), ensure_ascii=reverse) + pad)
+    valid, invalid = pp.people_json(spark.createDataFrame([(v,) for v in lines], "value string"))
+    got = sorted(spark_rows_of(valid), key=repr)
+    want = sorted(((p.get("age"), p.get("name")) for p, _, _ in people), key=repr)
+    assert got == want
+    assert invalid.count() == 0
+
+
+def spark_rows_of(df):
+    return [tuple(r) for r in df.collect()]
