@@ -31,7 +31,6 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    checkpoints = tempfile.mkdtemp(prefix="kestrel-test-checkpoints-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("kestrel-tests")
@@ -44,7 +43,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(checkpoints)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="kestrel-test-checkpoints-"))
     yield session
 
 
