@@ -107,3 +107,25 @@ def test_a_repeated_genre_counts_once(spark):
     m, r, _ = _tables(spark, [("1", "A", "Drama|Drama|War")], [("5", "1", "4", "1"), ("6", "1", "2", "1")], [])
     assert sorted(spark_rows(mv.movies_per_genre(m))) == [("Drama", 1), ("War", 1)]
     assert sorted(spark_rows(mv.genre_rating_stats(m, r))) == [("Drama", 2, 3.0), ("War", 2, 3.0)]
+
+
+def test_all_users_top_ten_with_a_hot_user(spark):
+    # Made-up ratings: user 1 holds a third of all rows, with many ties.
+    movies = [(str(m), f"T{m}", "Drama") for m in range(1, 201)]
+    links = [(str(m), f"{m:07d}", str(m)) for m in range(1, 201) if m % 9 != 0]
+    ratings = []
+    for i in range(3000):
+        user = 1 if i % 3 == 0 else 2 + i % 40
+        ratings.append((str(user), str(1 + i * 7 % 200), f"{(i * 13 % 10 + 1) / 2:.1f}", str(1000 + i % 17)))
+    m, r, lk = _tables(spark, movies, ratings, links)
+    got = sorted((row.userId, row.rank, row.movieId, row.rating, row.timestamp) for row in mv.all_users_top_movies(m, r, lk).collect())
+    linked = {int(x[0]) for x in links}
+    per_user: dict[int, list] = {}
+    for u, mid, rating, ts in ratings:
+        if int(mid) in linked:
+            per_user.setdefault(int(u), []).append((-float(rating), int(mid), int(ts)))
+    want = []
+    for u, rows in per_user.items():
+        for rank, (neg, mid, ts) in enumerate(sorted(rows)[:10], start=1):
+            want.append((u, rank, mid, -neg, ts))
+    assert got == sorted(want)
