@@ -249,3 +249,36 @@ def test_json_people_match_python(spark, people):
 
 def spark_rows_of(df):
     return [tuple(r) for r in df.collect()]
+
+
+@SETTINGS
+@given(st.lists(st.one_of(st.none(), st.integers(-(10**6), 10**10 + 10)), max_size=40))
+def test_ratings_per_year_matches_brute_force(spark, stamps):
+    import datetime as dt
+
+    from kestrel.plans.ratings import ratings_per_year
+    from kestrel.sources.tables import typed_ratings
+
+    rows = [("1", "1", "4.0", None if t is None else str(t)) for t in stamps]
+    df = typed_ratings(spark.createDataFrame(rows, "userId string, movieId string, rating string, timestamp string"))
+    got = sorted(tuple(r) for r in ratings_per_year(df).collect())
+    counts: dict[int, int] = {}
+    for t in stamps:
+        if t is not None and 0 <= t < 10**10:
+            year = (dt.datetime(1970, 1, 1) + dt.timedelta(seconds=t)).year
+            counts[year] = counts.get(year, 0) + 1
+    assert got == sorted(counts.items())
+
+
+@SETTINGS
+@given(st.lists(st.text(alphabet=["1", "2", "a", "é", " "], max_size=5), max_size=30))
+def test_uniform_values_match_md5(spark, keys):
+    import hashlib
+
+    from kestrel.plans.movies import uniform_column
+
+    df = spark.createDataFrame([(k, "t", "g") for k in keys], "movieId string, title string, genres string")
+    got = [(r.movieId, r.u) for r in uniform_column(df).collect()]
+    want = [(k, int(hashlib.md5(k.encode()).hexdigest()[:8], 16) / 4294967296 * 2 - 1) for k in keys]
+    assert got == want
+    assert all(-1.0 <= u < 1.0 for _, u in got)
