@@ -16,10 +16,6 @@ INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # An optional sign, then digits with an optional fraction, or a bare fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
-# The same patterns for engines whose full-match functions take no anchors.
-INTEGER_TEXT_FULL = r"[+-]?[0-9]+"
-DECIMAL_TEXT_FULL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -40,8 +40,8 @@ def space_tokens(c: Column | str) -> Column:
 
 
 def space_fields(c: Column | str) -> Column:
-    """Fields of a line split like :func:`space_tokens`, for edge lists."""
-    return space_tokens(c)
+    """Fields of an edge-list line split at single spaces, trailing empty ones dropped; a line of spaces is one empty field."""
+    return F.split(F.rtrim(_col(c)), " ", -1)
 
 
 def comma_fields(c: Column | str) -> Column:

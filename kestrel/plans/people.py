@@ -47,6 +47,8 @@ def conform_by_position(df: DataFrame, schema: StructType) -> DataFrame:
         value = F.col(column).cast(field.dataType)
         if not field.nullable:
             value = required(value, F.col(column), f"null in required field {field.name}")
+            # The check leaves no null; a default lets the planner know it too.
+            value = F.coalesce(value, F.lit(0).cast(field.dataType))
         out.append(value.alias(field.name))
     return df.select(*out)
 

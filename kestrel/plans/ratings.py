@@ -7,17 +7,17 @@ holds a large share of the rows is reduced locally first.
 
 from __future__ import annotations
 
-import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from kestrel.functions.numbers import is_decimal_text, is_integer_text
 from kestrel.operators.numbering import with_sorted_positions
 from kestrel.plans.typed_sql import DECIMAL_FULL, INTEGER_FULL, TYPED_LINKS, TYPED_MOVIES, TYPED_RATINGS
 from kestrel.runtime import run_dir
+from kestrel.sources.commits import commit_folder, commit_names, committed_folder
 from kestrel.sources.sinks import write_parquet
 from kestrel.sources.tables import (
     RATINGS_FIELDS,
@@ -25,7 +25,7 @@ from kestrel.sources.tables import (
     load_movies,
     load_raw_ratings,
     load_ratings,
-    read_csv_text,
+    read_csv_header,
     typed_ratings,
 )
 
@@ -163,8 +163,6 @@ def latest_per_pair(ratings: DataFrame) -> DataFrame:
     return best.select("userId", "movieId", F.col("w.rating").alias("rating"), F.col("w.timestamp").alias("timestamp"))
 
 
-VERSION = "version"
-_VERSION_FOLDER = re.compile(r"/version=(\d+)/")
 CURRENT_SCHEMA = StructType(
     [
         StructField("userId", LongType()),
@@ -175,23 +173,12 @@ CURRENT_SCHEMA = StructType(
 )
 
 
-def _newest_version(spark: SparkSession, table_path: str) -> int | None:
-    """The highest version folder of the table, from its file listing; None when there is no table.
-
-    Versions come from the folder names, not from the rows, so a version
-    written from an empty merge still counts.
-    """
-    try:
-        files = spark.read.parquet(table_path).inputFiles()
-    except AnalysisException:
-        return None
-    versions = [int(found.group(1)) for f in files if (found := _VERSION_FOLDER.search(f))]
-    return max(versions, default=None)
-
-
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest version of a current-ratings table."""
-    return spark.read.schema(CURRENT_SCHEMA).parquet(f"{table_path}/{VERSION}={_newest_version(spark, table_path)}")
+    """The newest committed version of a current-ratings table; no rows where there is none yet."""
+    versions = commit_names(spark, table_path)
+    if not versions:
+        return spark.createDataFrame([], CURRENT_SCHEMA)
+    return spark.read.schema(CURRENT_SCHEMA).parquet(committed_folder(spark, table_path, versions[-1]))
 
 
 def upsert_ratings(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
@@ -199,19 +186,19 @@ def upsert_ratings(spark: SparkSession, updates: DataFrame, table_path: str) ->
 
     Rows of the table and the updates compete per (userId, movieId) by
     :func:`latest_per_pair`, so applying the same updates again gives the
-    same rows. Each merge appends the whole merged table as a new folder
-    ``version=<n>`` and readers take the newest, so no earlier version is
-    deleted or rewritten while it is being read, and two merges racing for
-    one version number fail instead of losing rows.
+    same rows. Each merge writes the whole merged table to a new folder and then
+    commits it as the next version. Only committed versions are read, so a
+    merge that dies half-way leaves the table as it was. Of two merges that
+    race for a version number one wins; the other merges again, on top of it.
     """
-    newest = _newest_version(spark, table_path)
-    if newest is None:
-        merged, version = latest_per_pair(updates), 0
-    else:
-        current = spark.read.schema(CURRENT_SCHEMA).parquet(f"{table_path}/{VERSION}={newest}")
-        merged, version = latest_per_pair(current.unionByName(updates.select(*RATINGS_FIELDS))), newest + 1
-    merged.write.mode("errorifexists").parquet(f"{table_path}/{VERSION}={version}")
-    return current_table(spark, table_path)
+    while True:
+        version = len(commit_names(spark, table_path))
+        current = current_table(spark, table_path)
+        merged = latest_per_pair(current.unionByName(updates.select(*RATINGS_FIELDS)))
+        folder = f"rows-{uuid.uuid4().hex}"
+        merged.write.parquet(f"{table_path}/{folder}")
+        if commit_folder(spark, table_path, f"{version:012d}", folder):
+            return current_table(spark, table_path)
 
 
 def current_ratings_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -245,16 +232,17 @@ def approx_rating_median(ratings: DataFrame) -> DataFrame:
 # --- conversion ---------------------------------------------------------------------
 
 
-def csv_to_json(spark: SparkSession, csv_path: str, json_path: str, mode: str = "errorifexists") -> DataFrame:
-    """Convert a ratings CSV file to JSON Lines, every value kept as its text.
+def csv_to_json(spark: SparkSession, csv_path: str, json_path: str, mode: str = "errorifexists", **options) -> DataFrame:
+    """Convert any CSV table to JSON Lines, every value kept as its text.
 
-    The header names the columns and nothing is typed, so junk text and
-    millisecond timestamps pass through; null fields are omitted from the
-    written lines. ``mode`` is the caller's choice of save mode: the default
-    fails when ``json_path`` exists, ``overwrite`` replaces earlier output.
-    Returns the written rows, read back with the same string schema.
+    The header names the columns and nothing is typed or trimmed; quoted values
+    may hold line breaks, and a quote inside them is doubled. Null fields are
+    omitted from the written lines. ``mode`` is the caller's choice of save
+    mode: the default fails when ``json_path`` exists, ``overwrite`` replaces
+    earlier output. ``options`` go to the CSV reader, such as the ``nullValue``
+    of the file. Returns the written rows, read back with the same schema.
     """
-    rows = read_csv_text(spark, csv_path, RATINGS_FIELDS)
+    rows = read_csv_header(spark, csv_path, **{"multiLine": True, "escape": '"'} | options)
     rows.write.mode(mode).json(json_path)
     return spark.read.schema(rows.schema).json(json_path)
 

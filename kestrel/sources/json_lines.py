@@ -21,6 +21,9 @@ from pyspark.sql.types import BooleanType, LongType, StringType, StructField, St
 # needing this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Numbers of any length and any depth of nesting are valid JSON.
+_NO_LIMIT = str(2**31 - 1)
+
 # Inferred JSON schemas order their keys alphabetically, so age comes first.
 PERSON_JSON_SCHEMA = StructType([StructField("age", LongType()), StructField("name", StringType())])
 
@@ -33,7 +36,8 @@ def _is_object(text: str | None) -> bool:
     if text is None:
         return False
     try:
-        return isinstance(json.loads(text, parse_constant=_reject_constant), dict)
+        # The length of an integer stands for its value, which Python refuses to build from very long text.
+        return isinstance(json.loads(text, parse_constant=_reject_constant, parse_int=len), dict)
     except (ValueError, RecursionError):
         return False
 
@@ -46,7 +50,7 @@ def is_json_object(values: pd.Series) -> pd.Series:
 
 def parse_json_fields(value: Column, schema: StructType) -> Column:
     """Fields of a JSON object as a struct; missing or null keys are null, escapes decoded."""
-    return F.from_json(value, schema, {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
+    return F.from_json(value, schema, {"allowSingleQuotes": "false", "mode": "PERMISSIVE", "maxNumLen": _NO_LIMIT, "maxNestingDepth": _NO_LIMIT})
 
 
 def split_json_lines(lines: DataFrame, schema: StructType = PERSON_JSON_SCHEMA, column: str = "value"):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from table_checks import assert_same_rows, duckdb_rows, spark_rows
 from kestrel.plans import graph as gr
 
 ORACLE_CASES = [
@@ -111,3 +111,8 @@ def test_rank_broadcast_decision_bounds_rows_and_bytes(spark):
     assert gr.ranks_fit_broadcast(links)
     assert not gr.ranks_fit_broadcast(links, max_rows=2)
     assert not gr.ranks_fit_broadcast(links, max_bytes=20)
+
+
+def test_a_line_of_spaces_has_one_empty_field(spark):
+    lines = spark.createDataFrame([("   ",), ("a b",)], "value string")
+    assert spark_rows(gr.edge_line_anomalies(lines)) == [("   ", 1)]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from table_checks import assert_same_rows, duckdb_rows, spark_rows
 from kestrel.plans import movies as mv
 from kestrel.sources.tables import typed_links, typed_movies, typed_ratings
 

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from kestrel.plans.people import conform_by_position
+from kestrel.sources.json_lines import split_json_lines
+from table_checks import assert_same_rows, duckdb_rows, spark_rows
 from kestrel.operators.numbering import numbered_parquet, numbered_text
 from kestrel.plans import people as pp
 
@@ -112,3 +116,17 @@ def test_text_numbering_orders_files_by_path(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     want = [f"a{i}" for i in range(2000)] + [f"b{i}" for i in range(3000)]
     assert got == [(i + 1, v) for i, v in enumerate(want)]
+
+
+def test_json_numbers_of_any_length_are_valid(spark):
+    line = '{"name": "Ada", "age": 36, "id": ' + "7" * 5000 + "}"
+    valid, invalid = split_json_lines(spark.createDataFrame([(line,)], "value string"))
+    assert spark_rows(valid) == [(36, "Ada")]
+    assert invalid.count() == 0
+
+
+def test_required_fields_are_declared_without_nulls(spark):
+    schema = StructType([StructField("name", StringType()), StructField("age", LongType(), nullable=False)])
+    bound = conform_by_position(spark.createDataFrame([("Ada", 36)], "a string, b int"), schema)
+    assert not bound.schema["age"].nullable
+    assert spark_rows(bound) == [("Ada", 36)]

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from kestrel.sources.commits import commit_names, committed_folder
+from table_checks import assert_same_rows, duckdb_rows, spark_rows
 from kestrel.plans import ratings as rt
 from kestrel.sources.tables import typed_ratings
 
@@ -121,9 +124,37 @@ def test_per_year_ignores_session_time_zone(spark, sf001):
 
 
 def test_upsert_keeps_earlier_versions(spark, tmp_path):
+    target = str(tmp_path / "current")
+    rt.upsert_ratings(spark, _typed(spark, [("1", "1", "3.0", "10")]), target)
+    rt.upsert_ratings(spark, _typed(spark, [("1", "1", "4.0", "11")]), target)
+    first, second = commit_names(spark, target)
+    assert spark_rows(spark.read.parquet(committed_folder(spark, target, first))) == [(1, 1, 3.0, 10)]
+    assert spark_rows(rt.current_table(spark, target)) == [(1, 1, 4.0, 11)]
+
+
+def test_upsert_ignores_what_a_crashed_merge_left(spark, tmp_path):
     target = tmp_path / "current"
-    rt.upsert_ratings(spark, _typed(spark, [("1", "1", "3.0", "10")]), str(target))
-    rt.upsert_ratings(spark, _typed(spark, [("1", "1", "4.0", "11")]), str(target))
-    assert sorted(p.name for p in target.iterdir() if p.is_dir()) == ["version=0", "version=1"]
-    assert spark_rows(spark.read.parquet(str(target / "version=0"))) == [(1, 1, 3.0, 10)]
-    assert spark_rows(rt.current_table(spark, str(target))) == [(1, 1, 4.0, 11)]
+    rt.upsert_ratings(spark, _typed(spark, [(str(u), "1", "3.0", "10") for u in range(1000)]), str(target))
+    # A merge that wrote some rows but never committed, and one that wrote none.
+    _typed(spark, [("7", "7", "1.0", "99")]).write.parquet(str(target / "rows-half"))
+    (target / "rows-none" / "_temporary").mkdir(parents=True)
+    merged = rt.upsert_ratings(spark, _typed(spark, [("5000", "1", "4.0", "10")]), str(target))
+    assert merged.count() == 1001
+    assert merged.where("userId = 7 and movieId = 7").count() == 0
+
+
+def test_racing_merges_lose_no_row(spark, tmp_path):
+    target = str(tmp_path / "current")
+    merge = lambda u: rt.upsert_ratings(spark, _typed(spark, [(str(u), "1", "3.0", "10")]), target)
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(merge, range(4)))
+    assert sorted(r["userId"] for r in rt.current_table(spark, target).collect()) == [0, 1, 2, 3]
+
+
+def test_csv_to_json_keeps_every_value_under_its_own_name(spark, tmp_path):
+    # Made-up rows with outer spaces, an empty text, a line break, quotes and a null.
+    rows = [(" NA ", "5", "", "a\nb"), ('say "x"', None, "\\", "1,2")]
+    source = spark.createDataFrame(rows, "movieId string, userId string, rating string, note string")
+    source.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="-", escape='"').csv(str(tmp_path / "csv"))
+    got = rt.csv_to_json(spark, str(tmp_path / "csv"), str(tmp_path / "json"), nullValue="-")
+    assert sorted(spark_rows(got.select("movieId", "userId", "rating", "note"))) == sorted(rows)

@@ -7,7 +7,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from conftest import assert_same_rows, duckdb_rows, spark_rows
+from table_checks import assert_same_rows, duckdb_rows, spark_rows
 from kestrel.plans import text as tx
 
 ORACLE_CASES = [
