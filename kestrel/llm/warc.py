@@ -180,10 +180,10 @@ class _Reader(DataSourceReader):
         files = [f for f in store.get_file_info(fs.FileSelector(folder)) if f.is_file]
         lists = [f.path for f in files if f.base_name.startswith(_FILE_LIST)]
         listed = {name for p in lists for name in store.open_input_stream(p).read().decode().split()}
-        parts, size = [], PARTITION_BYTES
+        parts, size = [], 0
         for f in sorted(files, key=lambda f: f.base_name):
             if f.base_name in listed or not lists and f.base_name.endswith((".warc", ".warc.gz")):
-                if size + f.size > PARTITION_BYTES:
+                if not parts or size + f.size > PARTITION_BYTES:
                     parts.append(_Files([]))
                     size = 0
                 parts[-1].names.append(f.base_name)
