@@ -10,11 +10,12 @@ layout of the input, not by its row count.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.runtime import DEFAULT_BROADCAST_MAX_BYTES, DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small
+from kestrel.runtime import DEFAULT_BROADCAST_MAX_BYTES, DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small, stored
 
 _FILE, _SPLIT, _POS = "_kestrel_file", "_kestrel_split", "_kestrel_pos"
 
@@ -55,7 +56,29 @@ def numbered_parquet(spark: SparkSession, path: str, columns: list[str] | None =
     Uses each row's index inside its file, so the numbers do not depend on
     how the files are split into tasks.
     """
+    return _numbered_scan(spark.read.parquet(path), columns, name)
+
+
+def first_parquet_rows(spark: SparkSession, path: str, n: int, columns: list[str] | None = None, name: str = "id") -> DataFrame:
+    """The first ``n`` rows of :func:`numbered_parquet`; files after those that hold them are not opened.
+
+    Takes the files in path order, twice as many each time, until their
+    footers promise ``n`` rows.
+    """
     scan = spark.read.parquet(path)
+    # Rows name local files with one slash, the list of files with three.
+    files = sorted(re.sub("^file:///", "file:/", file) for file in scan.inputFiles())
+
+    def first(count: int) -> DataFrame:
+        return scan.filter(F.col("_metadata.file_path").isin(files[:count]))
+
+    taken = 1
+    while taken < len(files) and first(taken).count() < n:
+        taken *= 2
+    return _numbered_scan(first(taken), columns, name).filter(F.col(name) <= n)
+
+
+def _numbered_scan(scan: DataFrame, columns: list[str] | None, name: str) -> DataFrame:
     columns = list(columns or scan.columns)
     located = scan.select(
         *columns,
@@ -87,15 +110,21 @@ def numbered_text(spark: SparkSession, path: str, name: str = "id", **options) -
     return _number_located(located, ["value"], name)
 
 
+def numbered_lines(spark: SparkSession, path: str, name: str = "id") -> DataFrame:
+    """Lines of a text file (``*.txt``) or of a Parquet table's ``value`` column, numbered 1 to n in stored order."""
+    if path.endswith(".txt"):
+        return numbered_text(spark, path, name)
+    return numbered_parquet(spark, path, ["value"], name)
+
+
 def with_sorted_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """All rows in one global order with their 1-based place, sorted in parallel.
 
     The sort range-partitions the rows; per-partition counts then give each
-    partition its offset. The sorted rows are persisted so the sort runs
-    once for both the counts and the rows; a lost cached partition is
-    recomputed with the same range bounds and so the same row count. Rows
-    that tie on every sort key may trade places, which only matters when
-    they differ in a column outside ``order``.
+    partition its offset. The sorted rows are stored in the shared folder, so
+    the sort runs once for both the counts and the rows, and a lost executor
+    cannot change either. Rows that tie on every sort key may trade places,
+    which only matters when they differ in a column outside ``order``.
     """
     columns = df.columns
     conf = df.sparkSession.conf
@@ -103,11 +132,12 @@ def with_sorted_positions(df: DataFrame, order: list[Column], name: str = "posit
         int(conf.get("spark.sql.shuffle.partitions")),
         int(conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) or 0),
     )
-    tagged = df.orderBy(*order).select(
+    placed = df.orderBy(*order).select(
         *columns,
         F.lit("").alias(_FILE),
         F.spark_partition_id().cast("bigint").alias(_SPLIT),
         F.monotonically_increasing_id().alias(_POS),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    tagged = stored(placed, "sorted")
     # The sort has at most one range partition per shuffle partition.
     return _number_located(tagged, columns, name, max_splits=partitions, max_bytes=partitions * _OFFSET_ROW_BYTES)

@@ -22,7 +22,8 @@ from kestrel.functions.numbers import required
 from kestrel.functions.text import space_fields
 from kestrel.operators.topk import top_k
 from kestrel.plans.typed_sql import DISTINCT_EDGES, EDGE_FIELDS, PARSED_EDGES
-from kestrel.runtime import broadcast_if_small, read_table, run_dir
+from kestrel.runtime import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small, fits_broadcast, run_dir
+from kestrel.sources.lines import load_lines
 
 # Constants of the rank recurrence: rank = BASE + DAMPING * incoming share.
 BASE = 0.15
@@ -87,10 +88,15 @@ def edge_groups(edges: DataFrame) -> DataFrame:
     row per distinct link and only the final array repeats targets.
     """
     counted = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    # An array cannot hold more repeats than an int counts; such a link fails the job instead of wrapping around.
+    repeats = F.when(F.col("n") < 2**31, F.col("n").cast("int")).otherwise(
+        F.raise_error(F.lit("a link is on too many lines for one array"))
+    )
+    counted = counted.select("src", "dst", repeats.alias("n"))
     grouped = counted.groupBy("src").agg(
         F.sum("n").alias("links"), F.sort_array(F.collect_list(F.struct("dst", "n"))).alias("pairs")
     )
-    targets = F.flatten(F.transform("pairs", lambda p: F.array_repeat(p["dst"], p["n"].cast("int"))))
+    targets = F.flatten(F.transform("pairs", lambda p: F.array_repeat(p["dst"], p["n"])))
     return grouped.select("src", "links", targets.alias("targets"))
 
 
@@ -170,15 +176,29 @@ def graph_summary(edges: DataFrame) -> DataFrame:
 # --- link ranking ---------------------------------------------------------------
 
 
-def rank_links(edges: DataFrame) -> DataFrame:
-    """Distinct links with their source's out-degree: ``src, dst, outdeg``.
+# A source's links are split into chunks of at most about this many targets,
+# each chunk its own partition key, so a page that links to a large share of
+# all pages is spread over many tasks instead of one.
+LINKS_PER_CHUNK = 100_000
+
+
+def rank_links(
+    links: DataFrame, degree_max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, per_chunk: int = LINKS_PER_CHUNK
+) -> DataFrame:
+    """Distinct ``links`` with their source's out-degree: ``src, dst, outdeg``.
 
     The degree table has one row per source; it is broadcast when measured
-    small, so the links are not shuffled by source to meet it.
+    small, so the links are not shuffled by source to meet it. Otherwise only
+    the sources with over ``per_chunk`` links are broadcast, of which there are
+    few, and their links stay where they are; the others meet their degree by a
+    shuffle in which no source is large.
     """
-    links = distinct_edges(edges)
     degree = links.groupBy("src").agg(F.count(F.lit(1)).cast("double").alias("outdeg"))
-    return links.join(broadcast_if_small(degree), "src").select("src", "dst", "outdeg")
+    if fits_broadcast(degree, degree_max_rows):
+        return links.join(F.broadcast(degree), "src").select("src", "dst", "outdeg")
+    hot = broadcast_if_small(degree.filter(F.col("outdeg") > per_chunk))
+    others = links.join(hot, "src", "left_anti").join(degree.filter(F.col("outdeg") <= per_chunk), "src")
+    return links.join(hot, "src").unionByName(others).select("src", "dst", "outdeg")
 
 
 def rank_round(
@@ -224,11 +244,6 @@ def ranks_fit_broadcast(links: DataFrame, max_rows: int | None = None, max_bytes
 
 # --- ranks too many to broadcast: links partitioned once by (source, chunk) ---------
 
-# A source's links are split into chunks of at most about this many targets,
-# each chunk its own partition key, so a page that links to a large share of
-# all pages is spread over many tasks instead of one.
-LINKS_PER_CHUNK = 100_000
-
 
 def _chunk_count(per_chunk: int) -> F.Column:
     return F.ceil(F.col("outdeg") / F.lit(per_chunk)).cast("int")
@@ -301,7 +316,8 @@ def rank_rounds(
     work_dir = work_dir or run_dir(spark, "page_rank")
     # Distinct links are kept while the degrees are measured and joined.
     distinct = distinct_edges(edges).persist(StorageLevel.MEMORY_AND_DISK)
-    links = rank_links(distinct).persist(StorageLevel.MEMORY_AND_DISK)
+    degree_rows = DEFAULT_BROADCAST_MAX_ROWS if broadcast_max_rows is None else broadcast_max_rows
+    links = rank_links(distinct, degree_rows, per_chunk).persist(StorageLevel.MEMORY_AND_DISK)
     cached = [links]
     fits = ranks_fit_broadcast(links, broadcast_max_rows)
     distinct.unpersist()
@@ -399,7 +415,7 @@ def top_ranked(ranks: DataFrame, k: int = 10) -> DataFrame:
 
 def load_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed links of the data set's edge-list lines."""
-    return parse_edges(read_table(spark, data_dir, "link_lines"))
+    return parse_edges(load_lines(spark, data_dir, "link_lines"))
 
 
 def parse_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,7 +423,7 @@ def parse_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def edge_line_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return edge_line_anomalies(read_table(spark, data_dir, "link_lines"))
+    return edge_line_anomalies(load_lines(spark, data_dir, "link_lines"))
 
 
 def distinct_edges_job(spark: SparkSession, data_dir: str) -> DataFrame:

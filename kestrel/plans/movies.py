@@ -8,8 +8,6 @@ shuffle partition; above the bounds, adaptive execution splits skewed joins.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,12 +17,10 @@ from kestrel.functions.hashing import uniform_from_key
 from kestrel.operators.topk import top_k, top_k_per_group
 from kestrel.plans.ratings import MAX_SECONDS, utc_year
 from kestrel.plans.typed_sql import TYPED_LINKS, TYPED_MOVIES, TYPED_RATINGS
-from kestrel.runtime import broadcast_if_small, run_dir
+from kestrel.runtime import broadcast_if_small, run_dir, stored
 from kestrel.sources.sinks import read_json, write_json
 from kestrel.sources.tables import load_links, load_movies, load_ratings, read_raw, table_path
 
-log = logging.getLogger(__name__)
-
 IMDB_PREFIX = "http://www.imdb.com/title/tt"
 
 TOP_MOVIES_SCHEMA = StructType(
@@ -97,8 +93,14 @@ def top_report(top: DataFrame) -> DataFrame:
 
 
 def all_users_top_movies(movies: DataFrame, ratings: DataFrame, links: DataFrame, k: int = 10) -> DataFrame:
-    """Every user's ``k`` best-rated linked movies, with ``rank`` 1 to k per user."""
-    enriched = movies.join(ratings.filter(F.col("userId").isNotNull()), "movieId").join(links, "movieId")
+    """Every user's ``k`` best-rated linked movies, with ``rank`` 1 to k per user.
+
+    The ratings meet one table of linked movies. When that is too big to
+    broadcast, the single join lets adaptive execution split a hot movie,
+    which it cannot do between two joins on the same key.
+    """
+    linked = broadcast_if_small(movies.join(links, "movieId"))
+    enriched = ratings.filter(F.col("userId").isNotNull()).join(linked, "movieId")
     ranked = top_k_per_group(enriched, ["userId"], top_order(), k, rank_name="rank")
     return ranked.select(*TOP_MOVIES_SCHEMA.names, F.col("rank").cast("int").alias("rank"))
 
@@ -111,14 +113,18 @@ def load_dimensions(spark: SparkSession, data_dir: str):
 def run_user_top_movies(spark: SparkSession, data_dir: str, output_root: str, user_id: int = 5, k: int = 10) -> DataFrame:
     """Compute a user's top list and save it as JSON Lines under ``topratings/user/<id>``.
 
-    Fails when that folder exists. Returns the saved rows, read back.
+    The number of the user's ratings of existing movies is saved beside it,
+    under ``ratingcounts/user/<id>``. Fails when the list's folder exists.
+    Returns the saved list, read back.
     """
     movies, links = load_dimensions(spark, data_dir)
     # One scan of the ratings: the user's few rows serve both the count and the list.
     rated = rated_by_user(movies, load_ratings(spark, data_dir), user_id).persist(StorageLevel.MEMORY_AND_DISK)
-    log.info("user %s has %s ratings of existing movies", user_id, rated.count())
-    target = f"{output_root.rstrip('/')}/topratings/user/{int(user_id)}"
+    root, folder = output_root.rstrip("/"), f"user/{int(user_id)}"
+    target = f"{root}/topratings/{folder}"
     write_json(top_of_rated(rated, links, k).coalesce(1), target, "errorifexists")
+    count = rated.agg(F.lit(int(user_id)).cast("bigint").alias("userId"), F.count(F.lit(1)).alias("ratings"))
+    write_json(count, f"{root}/ratingcounts/{folder}", "errorifexists")
     rated.unpersist()
     return read_json(spark, target, TOP_MOVIES_SCHEMA)
 
@@ -127,11 +133,11 @@ def run_all_users_top_movies(spark: SparkSession, data_dir: str, output_root: st
     """Every user's top list, each user's rows saved in its own folder ``topratings/user=<id>``.
 
     Rows are hash-partitioned by user before the write, so each user's list
-    is one file. The lists are persisted before the write and returned from
+    is one file. The lists are first stored as one table and returned from
     there, which spares listing one folder per user to read them back.
     """
-    movies, links = load_dimensions(spark, data_dir)
-    top = all_users_top_movies(movies, load_ratings(spark, data_dir), links, k).persist(StorageLevel.MEMORY_AND_DISK)
+    movies, links = load_movies(spark, data_dir), load_links(spark, data_dir)
+    top = stored(all_users_top_movies(movies, load_ratings(spark, data_dir), links, k), "top_lists")
     target = f"{output_root.rstrip('/')}/topratings"
     # Folder creation, not bytes, dominates this write, so the number of
     # writing tasks follows the cluster's parallelism: an explicit count also
@@ -266,7 +272,7 @@ def user_top_report_job(spark: SparkSession, data_dir: str, user_id: int = 5) ->
 
 
 def user_rating_count_job(spark: SparkSession, data_dir: str, user_id: int = 5) -> DataFrame:
-    movies, _ = load_dimensions(spark, data_dir)
+    movies = broadcast_if_small(load_movies(spark, data_dir))
     return user_rating_count(movies, load_ratings(spark, data_dir), user_id)
 
 
@@ -275,27 +281,27 @@ def all_users_top_movies_job(spark: SparkSession, data_dir: str, output_root: st
 
 
 def movie_ratings_joined_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    movies, _ = load_dimensions(spark, data_dir)
+    movies = broadcast_if_small(load_movies(spark, data_dir))
     return movie_ratings_joined(movies, load_ratings(spark, data_dir))
 
 
 def movie_rating_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    movies, _ = load_dimensions(spark, data_dir)
+    movies = broadcast_if_small(load_movies(spark, data_dir))
     return movie_rating_stats(movies, load_ratings(spark, data_dir))
 
 
 def top_rated_movies_job(spark: SparkSession, data_dir: str, k: int = 10, min_ratings: int = 50) -> DataFrame:
-    movies, _ = load_dimensions(spark, data_dir)
+    movies = broadcast_if_small(load_movies(spark, data_dir))
     return top_rated_movies(movies, load_ratings(spark, data_dir), k, min_ratings)
 
 
 def genre_rating_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    movies, _ = load_dimensions(spark, data_dir)
+    movies = broadcast_if_small(load_movies(spark, data_dir))
     return genre_rating_stats(movies, load_ratings(spark, data_dir))
 
 
 def ratings_by_genre_year_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    movies, _ = load_dimensions(spark, data_dir)
+    movies = broadcast_if_small(load_movies(spark, data_dir))
     return ratings_by_genre_year(movies, load_ratings(spark, data_dir))
 
 
@@ -304,7 +310,7 @@ def movies_per_genre_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_genre_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    movies, _ = load_dimensions(spark, data_dir)
+    movies = broadcast_if_small(load_movies(spark, data_dir))
     return user_genre_profile(movies, load_ratings(spark, data_dir))
 
 
@@ -313,7 +319,7 @@ def unlinked_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    movies, _ = load_dimensions(spark, data_dir)
+    movies = broadcast_if_small(load_movies(spark, data_dir))
     return orphan_ratings(movies, load_ratings(spark, data_dir))
 
 
@@ -322,7 +328,7 @@ def movie_link_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def uniform_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uniform_column(read_raw(spark, table_path(data_dir, "movies"), ("movieId", "title", "genres")))
+    return uniform_column(read_raw(spark, table_path(spark, data_dir, "movies"), ("movieId", "title", "genres")))
 
 
 # --- expected-result SQL (DuckDB, over the raw tables) -------------------------------

@@ -15,12 +15,13 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from kestrel.functions.numbers import required, to_int, to_long
 from kestrel.functions.text import comma_fields, strip_controls
-from kestrel.operators.numbering import numbered_parquet
+from kestrel.operators.numbering import numbered_lines
 from kestrel.plans.typed_sql import NUMBERED_PEOPLE, PEOPLE_AGE_TEXT, PEOPLE_NAME
-from kestrel.runtime import read_table, run_dir
+from kestrel.runtime import run_dir
 from kestrel.sources.json_lines import PERSON_JSON_SCHEMA, split_json_lines
+from kestrel.sources.lines import load_lines
 from kestrel.sources.sinks import write_parquet
-from kestrel.sources.tables import table_path
+from kestrel.sources.tables import read_csv_text, table_path
 
 ADULT_AGE = 21
 
@@ -54,8 +55,8 @@ def conform_by_position(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def numbered_people(spark: SparkSession, path: str) -> DataFrame:
-    """People of a Parquet text table, ``id`` being the 1-based line number in stored order."""
-    return parse_people(numbered_parquet(spark, path, ["value"], "id"))
+    """People of a text file or Parquet text table, ``id`` being the 1-based line number in stored order."""
+    return parse_people(numbered_lines(spark, path))
 
 
 def adults(people: DataFrame) -> DataFrame:
@@ -128,8 +129,17 @@ def people_json(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 # folder of one Parquet table per name and runs NAME above on them.
 
 
+def load_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail accounts by person number; those of a CSV file are typed, and an id that is no number is null."""
+    path = table_path(spark, data_dir, "accounts")
+    if path.endswith(".csv"):
+        raw = read_csv_text(spark, path, ("id", "email"), escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        return raw.select(to_long("id").alias("id"), "email")
+    return spark.read.parquet(path)
+
+
 def _people(spark: SparkSession, data_dir: str) -> DataFrame:
-    return numbered_people(spark, table_path(data_dir, "people_lines"))
+    return numbered_people(spark, table_path(spark, data_dir, "people_lines"))
 
 
 def numbered_people_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,26 +151,26 @@ def adults_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def people_accounts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return people_accounts(_people(spark, data_dir), read_table(spark, data_dir, "accounts"))
+    return people_accounts(_people(spark, data_dir), load_accounts(spark, data_dir))
 
 
 def age_stats_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return age_stats(parse_people(read_table(spark, data_dir, "people_lines")))
+    return age_stats(parse_people(load_lines(spark, data_dir, "people_lines")))
 
 
 def age_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return age_histogram(parse_people(read_table(spark, data_dir, "people_lines")))
+    return age_histogram(parse_people(load_lines(spark, data_dir, "people_lines")))
 
 
 def age_sum_of_squares_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return age_sum_of_squares(parse_people(read_table(spark, data_dir, "people_lines")))
+    return age_sum_of_squares(parse_people(load_lines(spark, data_dir, "people_lines")))
 
 
 def people_profile_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     return people_profile(
         spark,
-        table_path(data_dir, "people_lines"),
-        read_table(spark, data_dir, "accounts"),
+        table_path(spark, data_dir, "people_lines"),
+        load_accounts(spark, data_dir),
         output_root or run_dir(spark, "people_profile"),
     )
 
@@ -168,26 +178,26 @@ def people_profile_job(spark: SparkSession, data_dir: str, output_root: str | No
 def people_dataframes_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Adults of the plain people table as ``name, age bigint not null``; JSON people saved alongside."""
     root = output_root or run_dir(spark, "people_dataframes")
-    parsed = parse_people(read_table(spark, data_dir, "people_lines"), age_type="long")
+    parsed = parse_people(load_lines(spark, data_dir, "people_lines"), age_type="long")
     people = conform_by_position(parsed.select("name", "age"), PERSON_SCHEMA)
-    valid_json, _ = people_json(read_table(spark, data_dir, "person_json_lines"))
+    valid_json, _ = people_json(load_lines(spark, data_dir, "person_json_lines"))
     write_parquet(valid_json, f"{root}/json_people")
     return adults(people)
 
 
 def summary_export_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     root = output_root or run_dir(spark, "summary_export")
-    return summary_export(spark, read_table(spark, data_dir, "people_lines"), f"{root}/summary")
+    return summary_export(spark, load_lines(spark, data_dir, "people_lines"), f"{root}/summary")
 
 
 def people_json_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return people_json(read_table(spark, data_dir, "person_json_lines"))[0]
+    return people_json(load_lines(spark, data_dir, "person_json_lines"))[0]
 
 
 def people_json_quarantine_job(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Invalid JSON people lines, written to a quarantine table and read back."""
     root = output_root or run_dir(spark, "people_json_quarantine")
-    _, invalid = people_json(read_table(spark, data_dir, "person_json_lines"))
+    _, invalid = people_json(load_lines(spark, data_dir, "person_json_lines"))
     write_parquet(invalid, f"{root}/quarantined_people")
     return spark.read.parquet(f"{root}/quarantined_people")
 

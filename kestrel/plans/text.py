@@ -8,15 +8,14 @@ side: a word that fills a third of the text sends one partial count per task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.functions.text import space_tokens, upper_text
-from kestrel.operators.numbering import numbered_parquet
+from kestrel.operators.numbering import first_parquet_rows, numbered_lines
 from kestrel.operators.topk import top_k
 from kestrel.plans.typed_sql import TOKENS_OF_VALUE
-from kestrel.runtime import read_table
+from kestrel.sources.lines import load_lines
 from kestrel.sources.tables import table_path
 
 # Relative standard deviation of the distinct-word sketch; 2% is four deviations.
@@ -59,13 +58,11 @@ def approx_distinct_words(lines: DataFrame) -> DataFrame:
 def heavy_hitter_words(lines: DataFrame, support: float = HEAVY_HITTER_SUPPORT) -> DataFrame:
     """Tokens whose count is at least ``support`` of all tokens, with their counts.
 
-    The counts combine on the map side, so only reduced rows are shuffled;
-    they are persisted so the total (one scalar) and the filter share one
-    counting pass.
+    The total needs no shuffle: it adds up the number of tokens of each line.
+    The counts combine on the map side, so only reduced rows are shuffled.
     """
-    counts = word_count(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0))).first()[0]
-    return counts.filter(F.col("count") >= F.lit(support * total))
+    total = lines.agg(F.coalesce(F.sum(F.size(space_tokens(F.col("value")))), F.lit(0))).first()[0]
+    return word_count(lines).filter(F.col("count") >= F.lit(support * total))
 
 
 def line_count(lines: DataFrame) -> DataFrame:
@@ -84,7 +81,7 @@ def upper_lines(lines: DataFrame, column: str = "value") -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "word_lines")
+    return load_lines(spark, data_dir, "word_lines")
 
 
 def line_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +89,7 @@ def line_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return numbered_parquet(spark, table_path(data_dir, "word_lines"), ["value"], "id")
+    return numbered_lines(spark, table_path(spark, data_dir, "word_lines"))
 
 
 def upper_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +98,7 @@ def upper_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_lines_job(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` rows in stored order, numbered 1 to n."""
-    numbered = numbered_parquet(spark, table_path(data_dir, "word_lines"), ["value", "received_at"], "position")
-    first = numbered.filter(F.col("position") <= n)
+    first = first_parquet_rows(spark, table_path(spark, data_dir, "word_lines"), n, ["value", "received_at"], "position")
     return first.select(F.col("position").cast("int").alias("position"), "value", "received_at")
 
 
@@ -111,7 +107,7 @@ def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tokenize_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokenize_numbered(numbered_parquet(spark, table_path(data_dir, "word_lines"), ["value"], "id"))
+    return tokenize_numbered(numbered_lines(spark, table_path(spark, data_dir, "word_lines")))
 
 
 def top_words_job(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:

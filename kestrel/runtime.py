@@ -49,21 +49,40 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/kestrel-runs/{label}-{uuid.uuid4().hex}"
 
 
-def broadcast_if_small(
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared run folder and read it back.
+
+    Cuts lineage, so work before this point is not repeated and survives the
+    loss of executors, and nothing stays cached on them. Joins with a stored
+    table shuffle both sides, which lets adaptive execution split a hot key.
+    """
+    path = run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def fits_broadcast(
     df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES
-) -> DataFrame:
-    """Mark ``df`` for broadcast only after measuring that it is small.
+) -> bool:
+    """Whether ``df`` is within both bounds.
 
     One aggregation counts the rows and the bytes of their JSON text, a
-    close stand-in for their size in memory. Above either bound the frame is
-    returned unmarked, so the planner uses a shuffle join instead of shipping
-    an unbounded table to every executor.
+    close stand-in for their size in memory.
     """
     size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in df.columns])))
     rows, data_bytes = df.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
-    if rows <= max_rows and data_bytes <= max_bytes:
-        return F.broadcast(df)
-    return df
+    return rows <= max_rows and data_bytes <= max_bytes
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS, max_bytes: int = DEFAULT_BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """Mark ``df`` for broadcast only after measuring that it is small.
+
+    Above either bound the frame is returned unmarked, so the planner uses a
+    shuffle join instead of shipping an unbounded table to every executor.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows, max_bytes) else df
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.sources.tables import table_path
+
 
 def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
     """Lines of the text files at ``path``, spread over at least ``min_partitions`` tasks.
@@ -15,3 +17,9 @@ def read_lines(spark: SparkSession, path: str, min_partitions: int | None = None
     if min_partitions and lines.rdd.getNumPartitions() < min_partitions:
         lines = lines.repartition(min_partitions)
     return lines
+
+
+def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Lines of table ``name`` of a data set folder, stored as a text file or as Parquet with a ``value`` column."""
+    path = table_path(spark, data_dir, name)
+    return read_lines(spark, path) if path.endswith(".txt") else spark.read.parquet(path)

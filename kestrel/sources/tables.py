@@ -70,9 +70,9 @@ def conform_by_name(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str, names) -> DataFrame:
-    """Read a CSV-born table stored as CSV (``*.csv``) or as Parquet text columns."""
-    if path.rstrip("/").lower().endswith(".csv"):
-        return read_csv_text(spark, path, names)
+    """Read a CSV-born table stored as CSV (``*.csv``, quotes inside a value doubled) or as Parquet text columns."""
+    if path.endswith(".csv"):
+        return read_csv_text(spark, path, names, escape='"')
     return bind_by_position(spark.read.parquet(path), names)
 
 
@@ -102,26 +102,32 @@ def typed_links(raw: DataFrame) -> DataFrame:
     return m.select(to_long("movieId").alias("movieId"), F.col("imdbId"), to_long("tmdbId").alias("tmdbId"))
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Path of table ``name`` in a data set folder of one Parquet file per table."""
-    return f"{data_dir.rstrip('/')}/{name}.parquet"
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Path of table ``name`` in a data set folder: Parquet, else CSV, else plain text, whichever is there."""
+    base = f"{data_dir.rstrip('/')}/{name}"
+    new_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    store = new_path(base).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for ending in (".parquet", ".csv", ".txt"):
+        if store.exists(new_path(base + ending)):
+            return base + ending
+    return f"{base}.parquet"
 
 
 def load_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed movies of a data set folder."""
-    return typed_movies(read_raw(spark, table_path(data_dir, "movies"), MOVIES_FIELDS))
+    return typed_movies(read_raw(spark, table_path(spark, data_dir, "movies"), MOVIES_FIELDS))
 
 
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed ratings of a data set folder."""
-    return typed_ratings(read_raw(spark, table_path(data_dir, "ratings"), RATINGS_FIELDS))
+    return typed_ratings(read_raw(spark, table_path(spark, data_dir, "ratings"), RATINGS_FIELDS))
 
 
 def load_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed movie links of a data set folder."""
-    return typed_links(read_raw(spark, table_path(data_dir, "movie_links"), LINKS_FIELDS))
+    return typed_links(read_raw(spark, table_path(spark, data_dir, "movie_links"), LINKS_FIELDS))
 
 
 def load_raw_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings rows as stored, all four fields text."""
-    return read_raw(spark, table_path(data_dir, "ratings"), RATINGS_FIELDS)
+    return read_raw(spark, table_path(spark, data_dir, "ratings"), RATINGS_FIELDS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duckdb_rows, spark_rows
 from kestrel.plans import graph as gr
@@ -100,7 +101,7 @@ def test_partitioned_rank_path_with_split_sources_matches(spark, sf001):
 
 
 def test_hot_chunks_are_bounded(spark, sf001):
-    links = gr.rank_links(gr.load_edges(spark, sf001))
+    links = gr.rank_links(gr.distinct_edges(gr.load_edges(spark, sf001)))
     n_links = links.count()
     assert gr.hot_chunks(links, 3).count() <= 2 * n_links / 3
 
@@ -116,3 +117,19 @@ def test_rank_broadcast_decision_bounds_rows_and_bytes(spark):
 def test_a_line_of_spaces_has_one_empty_field(spark):
     lines = spark.createDataFrame([("   ",), ("a b",)], "value string")
     assert spark_rows(gr.edge_line_anomalies(lines)) == [("   ", 1)]
+
+
+def test_a_hot_source_stays_spread_while_it_meets_its_degree(spark):
+    # Page "hub" holds a third of the links, and the degree table counts as too big to broadcast.
+    lines = [f"hub t{i}" for i in range(3000)] + [f"s{i} t{i % 7}" for i in range(6000)]
+    edges = _edges(spark, lines).repartition(6)
+    links = gr.rank_links(gr.distinct_edges(edges), degree_max_rows=0, per_chunk=100)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = links.filter("src = 'hub'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 1 and max(t["count"] for t in tasks) < 2000
+    assert {r.outdeg for r in links.filter("src = 'hub'").collect()} == {3000.0}
+    small = spark_rows(gr.rank_rounds(spark, edges, 2)[-1])
+    assert_same_rows(spark_rows(gr.rank_rounds(spark, edges, 2, broadcast_max_rows=0, per_chunk=100)[-1]), small)
