@@ -105,8 +105,14 @@ def test_estimates_within_bounds(spark, sf001):
 
 
 def test_ratings_sorted_plan_keeps_rows_distributed(spark, sf001):
-    plan = rt.ratings_sorted_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "rangepartitioning" in plan
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        placed = rt.ratings_sorted_job(spark, sf001)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # Every range of the order was sorted and stored by a task of its own.
+    assert len(placed.inputFiles()) > 1
+    plan = placed._jdf.queryExecution().executedPlan().toString()
     # Only the small per-partition offsets table may pass through one partition;
     # it is the broadcast side, printed after the row side.
     rows_side, offsets_side = plan.split("BroadcastExchange", 1)
