@@ -18,9 +18,8 @@ from kestrel.llm.mixing import mix_sources
 from kestrel.llm.near_duplicates import drop_near_duplicates
 from kestrel.llm.packing import pack_documents
 from kestrel.llm.repeated_lines import without_repeated_lines
-from kestrel.llm.tables import stored
 from kestrel.llm.text_outliers import without_outliers
-from kestrel.runtime import read_table
+from kestrel.runtime import read_table, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

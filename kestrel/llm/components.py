@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import stored
+from kestrel.runtime import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -19,9 +19,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import column, stored
+from kestrel.llm.tables import column
 from kestrel.operators.numbering import with_sorted_positions
-from kestrel.runtime import broadcast_if_small, read_table
+from kestrel.runtime import broadcast_if_small, read_table, stored
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.shingles import mix, shingle_sets
-from kestrel.llm.tables import column, rows_with_id, stored
-from kestrel.runtime import broadcast_if_small, read_table
+from kestrel.llm.tables import column, rows_with_id
+from kestrel.runtime import broadcast_if_small, read_table, stored
 
 SLOTS = 128
 BAND_SLOTS = 4

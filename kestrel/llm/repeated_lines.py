@@ -16,8 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import WHITE_SPACE, column, stored
-from kestrel.runtime import read_table
+from kestrel.llm.tables import WHITE_SPACE, column
+from kestrel.runtime import read_table, stored
 
 MIN_KEY_LENGTH = 10
 # A key with more than 1/HOT_SHARE of all lines is handled apart.

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.components import connected_components
-from kestrel.llm.tables import column, stored
-from kestrel.runtime import read_table
+from kestrel.llm.tables import column
+from kestrel.runtime import read_table, stored
 
 MIN_COSINE = 0.98
 TREES = 4

@@ -4,24 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
-from kestrel.runtime import run_dir
-
 # Words are runs of characters other than the six ASCII white-space ones.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared run folder and read it back.
-
-    Cuts lineage, so work before this point is not repeated and survives the
-    loss of executors. Joins with a stored table shuffle both sides, which
-    lets adaptive execution split a hot key.
-    """
-    path = run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def column(df: DataFrame, name: str) -> Column:
     """Column ``name`` of exactly this frame, whatever characters the name has."""
     return df["`" + name.replace("`", "``") + "`"]

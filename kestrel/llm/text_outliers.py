@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.llm.repeated_lines import split_lines
-from kestrel.llm.tables import WHITE_SPACE, column, rows_with_id, stored
-from kestrel.runtime import read_table
+from kestrel.llm.tables import WHITE_SPACE, column, rows_with_id
+from kestrel.runtime import read_table, stored
 
 WINDOW_WORDS = 8
 MIN_WORDS = 20

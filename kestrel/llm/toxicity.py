@@ -24,8 +24,8 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.llm.tables import column, stored
-from kestrel.runtime import read_table
+from kestrel.llm.tables import column
+from kestrel.runtime import read_table, stored
 
 MAX_TRAINING = 20_000
 MAX_TERMS = 5_000

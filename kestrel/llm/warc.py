@@ -40,8 +40,8 @@ from pyspark.sql.datasource import (
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kestrel.llm.tables import column, stored
-from kestrel.runtime import broadcast_if_small, read_table, run_dir
+from kestrel.llm.tables import column
+from kestrel.runtime import broadcast_if_small, read_table, run_dir, stored
 
 # Column names and the record headers that they hold.
 HEADERS = {
