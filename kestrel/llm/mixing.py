@@ -25,8 +25,8 @@ from kestrel.runtime import broadcast_if_small, read_table, stored
 
 WEIGHTS = (5, 2, 1)
 MAX_COPIES = 3
-# Documents that are rounded together in one group.
-GROUP_ROWS = 50_000
+# Documents that are rounded together in one group, so that a large source fills several tasks.
+GROUP_ROWS = 5_000
 
 _ROUNDED = "doc_id bigint, source string, size bigint, whole bigint, chance double, chunk bigint"
 
