@@ -1,23 +1,27 @@
 """Find licence notices in documents, wherever they stand in a text.
 
-1. Templates are grouped by their number of five-word shingles: 1, 2, 3 to 4, 5
-   to 8 and so on. A text is cut into overlapping windows twice as long as the
-   largest template of a group, each starting half a window after the last, so
-   some window holds any notice whole.
-2. Windows and templates get one MinHash value for each of 48 bands. A window
+1. Texts and templates are cut into five-word shingles; a template of fewer
+   words is one shingle of its own length. A template goes on to the next step
+   if the text holds at least 75% of its shingles anywhere.
+2. Templates are grouped by their number of shingles: 1, 2, 3 to 4, 5 to 8 and
+   so on. A text is cut into overlapping windows twice as long as the largest
+   template of a group, each starting half a window after the last, so some
+   window holds any notice whole.
+3. Windows and templates get one MinHash value for each of 48 bands. A window
    around a notice shares at least a quarter of its shingles with the template,
    so the two miss each other in all bands about once in a million times.
-3. A template found that way is confirmed by exact containment: at least 75% of
+4. A template found that way is confirmed by exact containment: at least 75% of
    its shingles must lie in the window.
 
-Words are compared in lower case without punctuation at their ends. A text is
-read by one task without any shuffle; the templates are a short list that every
-task holds.
+Words are compared in lower case without punctuation at their ends, and
+"licence" counts as "license". A text is read by one task without any shuffle;
+the templates are a short list that every task holds.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -31,18 +35,118 @@ from kestrel.runtime import read_table
 BANDS = 48
 MIN_CONTAINED_PERCENT = 75
 
-# Licence notices as they usually appear in files and on pages.
-TEMPLATES = (
+# Passages of the licences, and notices as they usually appear in files and on pages. Each is short enough
+# that the words which set a licence apart from its relatives are in more than a quarter of its shingles.
+_PASSAGES = (
+    ("0BSD", "with or without fee is hereby granted. THE SOFTWARE IS PROVIDED \"AS IS\""),
+    ("AGPL", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+    ("AGPL", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("Apache-2.0", "Apache Software License 2.0"),
+    ("Apache-2.0", "Apache Software License, Version 2.0"),
+    ("Artistic-2.0", "Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed. Preamble This license establishes the terms under which a given free software Package may be copied, modified, distributed, and/or redistributed."),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"),
+    ("BSL-1.0", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license"),
     ("CC-BY", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC", "Licensed under CC BY-NC 4.0."),
+    ("CC0-1.0", "has waived all copyright and related or neighboring rights to"),
+    ("CC0-1.0", "Affirmer hereby overtly, fully, permanently, irrevocably and unconditionally waives, abandons, and surrenders all of Affirmer's Copyright and Related Rights"),
+    ("EPL", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("EPL", "THE ACCOMPANYING PROGRAM IS PROVIDED UNDER THE TERMS OF THIS ECLIPSE PUBLIC LICENSE"),
+    ("GFDL", "Permission is granted to copy, distribute and/or modify this document under the terms of the GNU Free Documentation License"),
     ("GPL", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("GPL", "under the terms of the GNU General Public License as published by the Free Software Foundation"),
+    ("GPL", "GNU GENERAL PUBLIC LICENSE Version 3"),
+    ("GPL", "GNU GENERAL PUBLIC LICENSE Version 2"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("LGPL", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"),
+    ("LGPL", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction"),
+    ("MPL-1.1", "Mozilla Public License Version 1.1"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License 2.0"),
+    ("MPL-2.0", "Mozilla Public License v2.0"),
+    ("MPL-2.0", "Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License, Version 2.0"),
+    ("OFL-1.1", "This Font Software is licensed under the SIL Open Font License, Version 1.1."),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("Unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
+    ("WTFPL", "DO WHAT THE FUCK YOU WANT TO PUBLIC LICENSE"),
+    ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions"),
+)
+
+# What notices call each licence after words such as "under the".
+_NAMES = {
+    "AGPL": ("GNU Affero General Public License", "Affero General Public License", "GNU AGPL", "AGPL", "AGPLv3", "AGPL-3.0"),
+    "Apache-2.0": ("Apache License", "Apache 2.0", "Apache-2.0", "Apache 2", "Apache v2", "Apache v2.0"),
+    "Artistic-2.0": ("Artistic License 2.0", "Artistic License, Version 2.0"),
+    "BSD": (
+        "BSD license", "BSD-style license", "BSD 2-Clause", "BSD 3-Clause", "BSD-2-Clause", "BSD-3-Clause", "2-clause BSD", "3-clause BSD",
+        "two-clause BSD", "three-clause BSD", "new BSD license", "modified BSD license", "revised BSD license", "simplified BSD license",
+    ),
+    "BSL-1.0": ("Boost Software License", "BSL-1.0"),
+    "CC0-1.0": ("CC0", "CC0-1.0", "Creative Commons CC0", "Creative Commons Zero"),
+    "EPL": ("Eclipse Public License", "EPL", "EPL-1.0", "EPL-2.0"),
+    "GFDL": ("GNU Free Documentation License", "GFDL"),
+    "GPL": ("GNU General Public License", "General Public License", "GNU GPL", "GNU GPLv2", "GNU GPLv3", "GPL", "GPLv2", "GPLv2+", "GPLv3", "GPLv3+", "GPL-2.0", "GPL-3.0"),
+    "ISC": ("ISC license",),
+    "LGPL": (
+        "GNU Lesser General Public License", "GNU Library General Public License", "Lesser General Public License", "GNU LGPL", "LGPL",
+        "LGPLv2.1", "LGPLv3", "LGPL-2.1", "LGPL-3.0",
+    ),
+    "MIT": ("MIT license", "MIT/X11 license", "MIT-style license", "MIT Expat license", "Expat license"),
+    "MPL-2.0": ("MPL 2.0", "MPL-2.0", "MPLv2"),
+    "OFL-1.1": ("SIL Open Font License", "Open Font License"),
+    "Unlicense": ("Unlicense",),
+    "WTFPL": ("WTFPL",),
+    "Zlib": ("zlib license", "zlib/libpng license"),
+}
+_BEFORE_NAMES = ("under", "under the", "under a", "under an", "terms of the", "governed by the", "governed by a", "governed by an", "subject to the")
+
+_SPDX = {
+    "0BSD": ("0BSD",), "Apache-2.0": ("Apache-2.0",), "Artistic-2.0": ("Artistic-2.0",), "BSD": ("BSD-2-Clause", "BSD-3-Clause"),
+    "BSL-1.0": ("BSL-1.0",), "CC0-1.0": ("CC0-1.0",), "EPL": ("EPL-1.0", "EPL-2.0"), "ISC": ("ISC",), "MIT": ("MIT",), "MPL-1.1": ("MPL-1.1",),
+    "MPL-2.0": ("MPL-2.0",), "OFL-1.1": ("OFL-1.1",), "Unlicense": ("Unlicense",), "WTFPL": ("WTFPL",), "Zlib": ("Zlib",),
+} | {
+    name: tuple(f"{name}-{version}{suffix}" for version in versions for suffix in ("", "+", "-only", "-or-later"))
+    for name, versions in {"AGPL": ("3.0",), "GFDL": ("1.2", "1.3"), "GPL": ("2.0", "3.0"), "LGPL": ("2.0", "2.1", "3.0")}.items()
+}
+
+_CREATIVE_COMMONS = {
+    "BY": ("Attribution",),
+    "BY-SA": ("Attribution-ShareAlike", "Attribution-Share Alike", "Attribution ShareAlike", "Attribution Share Alike"),
+    "BY-NC": ("Attribution-NonCommercial", "Attribution-Non-Commercial", "Attribution NonCommercial", "Attribution Non-Commercial"),
+    "BY-ND": ("Attribution-NoDerivatives", "Attribution-NoDerivs", "Attribution-No Derivative Works", "Attribution NoDerivatives"),
+    "BY-NC-SA": ("Attribution-NonCommercial-ShareAlike", "Attribution-Noncommercial-Share Alike", "Attribution NonCommercial ShareAlike", "Attribution Non-Commercial Share Alike"),
+    "BY-NC-ND": ("Attribution-NonCommercial-NoDerivatives", "Attribution-NonCommercial-NoDerivs", "Attribution-Noncommercial-No Derivative Works"),
+}
+
+
+def _creative_commons() -> Iterator[tuple[str, str]]:
+    for code, titles in _CREATIVE_COMMONS.items():
+        for title in titles:
+            yield f"CC-{code}", f"Creative Commons {title} License"
+        for short in (f"CC {code}", f"CC-{code}"):
+            yield f"CC-{code}", f"under {short}"
+            yield f"CC-{code}", f"{short} license"
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            yield from ((f"CC-{code}", f"Creative Commons {title} {version}") for title in titles)
+            yield from ((f"CC-{code}", notice) for notice in (f"CC {code} {version}", f"CC-{code} {version}", f"CC-{code}-{version}"))
+            for start in ("http://", "https://", "http://www.", "https://www."):
+                yield f"CC-{code}", f"{start}creativecommons.org/licenses/{code}/{version}/"
+
+
+TEMPLATES = (
+    *_PASSAGES,
+    *((licence, f"{before} {name}") for licence, names in _NAMES.items() for name in names for before in _BEFORE_NAMES),
+    *((licence, f"SPDX-License-Identifier: {code}") for licence, codes in _SPDX.items() for code in codes),
+    *_creative_commons(),
+    ("CC0-1.0", "CC0 1.0"),
 )
 """Name of the licence and text of the notice."""
 
@@ -54,12 +158,12 @@ _SHIFTS = mix(np.arange(1, BANDS + 1, dtype=np.uint64) << np.uint64(32))[:, None
 
 
 def _words(text: str) -> list[str]:
-    return [word.strip(_EDGE) for word in _WORD.findall(text.lower())]
+    return [word.strip(_EDGE) for word in _WORD.findall(text.lower().replace("licence", "license"))]
 
 
-def _shingles(codes: np.ndarray) -> np.ndarray:
-    rolled = np.zeros(max(0, len(codes) - SHINGLE_WORDS + 1), np.uint64)
-    for i in range(SHINGLE_WORDS):
+def _shingles(codes: np.ndarray, size: int) -> np.ndarray:
+    rolled = np.zeros(max(0, len(codes) - size + 1), np.uint64)
+    for i in range(size):
         rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + len(rolled)]
     return mix(rolled)
 
@@ -69,35 +173,56 @@ class LicenceScanner:
 
     def __init__(self, templates: Sequence[tuple[str, str]]):
         texts = [_words(text) for _, text in templates]
-        if any(len(words) < SHINGLE_WORDS for words in texts):
-            raise ValueError(f"a template needs at least {SHINGLE_WORDS} words")
+        if not all(texts):
+            raise ValueError("a template needs at least one word")
         # Words that no template has are all alike to the scanner.
         self.codes = {word: code for code, word in enumerate(sorted({w for words in texts for w in words}), 1)}
-        self.groups: dict[int, list[tuple[str, np.ndarray, np.ndarray]]] = {}
+        self.templates: list[tuple[str, np.ndarray, np.ndarray]] = []
+        # For each shingle length, the templates that hold a shingle.
+        self.holders: dict[int, dict[int, list[int]]] = {}
         for (name, _), words in zip(templates, texts):
-            own = np.unique(_shingles(np.array([self.codes[w] for w in words], np.uint64)))
-            step = 1 << (len(own) - 1).bit_length()
-            self.groups.setdefault(step, []).append((name, own, (own * _FACTORS + _SHIFTS).min(axis=1)))
+            size = min(len(words), SHINGLE_WORDS)
+            own = np.unique(_shingles(np.array([self.codes[w] for w in words], np.uint64), size))
+            for shingle in own.tolist():
+                self.holders.setdefault(size, {}).setdefault(shingle, []).append(len(self.templates))
+            self.templates.append((name, own, (own * _FACTORS + _SHIFTS).min(axis=1)))
+        self.known = {size: np.array(sorted(holders), np.uint64) for size, holders in self.holders.items()}
+
+    def _present(self, hashes: np.ndarray, size: int) -> dict[int, list[int]]:
+        """Templates with enough of their shingles anywhere in a text, by the step of their windows."""
+        known = self.known[size]
+        shared = hashes[known[np.minimum(np.searchsorted(known, hashes), len(known) - 1)] == hashes]
+        counts = Counter(t for shingle in set(shared.tolist()) for t in self.holders[size][shingle])
+        groups: dict[int, list[int]] = {}
+        for t in sorted(counts):
+            n = len(self.templates[t][1])
+            if 100 * counts[t] >= MIN_CONTAINED_PERCENT * n:
+                groups.setdefault(1 << (n - 1).bit_length(), []).append(t)
+        return groups
 
     def find(self, text: str) -> list[tuple[str, float, int]]:
-        """(licence, share of its notice contained, first word) of each licence in a text, the best place of each."""
-        hashes = _shingles(np.array([self.codes.get(w, 0) for w in _words(text)], np.uint64))
-        if not len(hashes):
-            return []
+        """(licence, share of its notice contained, first word) of each licence in a text, the first of its best places."""
+        codes = np.array([self.codes.get(w, 0) for w in _words(text)], np.uint64)
         best: dict[str, tuple[float, int]] = {}
-        values = hashes * _FACTORS + _SHIFTS
-        for step, templates in self.groups.items():
-            halves = np.minimum.reduceat(values, np.arange(0, len(hashes), step), axis=1)
-            windows = halves.copy()
-            np.minimum(halves[:, :-1], halves[:, 1:], out=windows[:, :-1])
-            for name, own, bands in templates:
-                for window in np.flatnonzero((windows == bands[:, None]).any(axis=0)):
-                    start = int(window) * step
-                    inside = np.isin(hashes[start : start + 2 * step], own)
-                    share = len(np.unique(hashes[start : start + 2 * step][inside])) / len(own)
-                    if 100 * share >= MIN_CONTAINED_PERCENT and share > best.get(name, (0, 0))[0]:
-                        best[name] = (share, start + int(inside.argmax()))
-        return [(name, *place) for name, place in sorted(best.items())]
+        for size in self.known:
+            hashes = _shingles(codes, size)
+            groups = self._present(hashes, size)
+            if not groups:
+                continue
+            values = hashes * _FACTORS + _SHIFTS
+            for step, present in groups.items():
+                halves = np.minimum.reduceat(values, np.arange(0, len(hashes), step), axis=1)
+                windows = halves.copy()
+                np.minimum(halves[:, :-1], halves[:, 1:], out=windows[:, :-1])
+                for name, own, bands in (self.templates[t] for t in present):
+                    for window in np.flatnonzero((windows == bands[:, None]).any(axis=0)):
+                        start = int(window) * step
+                        inside = np.isin(hashes[start : start + 2 * step], own)
+                        share = len(np.unique(hashes[start : start + 2 * step][inside])) / len(own)
+                        place = (share, -start - int(inside.argmax()))
+                        if 100 * share >= MIN_CONTAINED_PERCENT and place > best.get(name, (0.0, 0)):
+                            best[name] = place
+        return [(name, share, -first) for name, (share, first) in sorted(best.items())]
 
 
 def _scan(templates: Sequence[tuple[str, str]]):

@@ -136,6 +136,28 @@ def test_notices_are_found_anywhere_in_a_text(spark):
     assert LicenceScanner(TEMPLATES).find("the license of this software") == []
 
 
+def test_usual_wordings_of_notices_are_found():
+    scanner = LicenceScanner(TEMPLATES)
+    notices = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Photo by the author, licensed under CC BY 4.0": ["CC-BY"],
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": ["CC-BY-SA"],
+        "Text is available under the Creative Commons Attribution-ShareAlike License; additional terms may apply.": ["CC-BY-SA"],
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": ["ISC"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "Use of this source code is governed by a BSD-style licence that can be found in the LICENSE file.": ["BSD"],
+        "// SPDX-License-Identifier: GPL-2.0-only": ["GPL"],
+        "It may be used under the terms of the GNU Lesser General Public License, version 2.1.": ["LGPL"],
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+        "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.": ["AGPL"],
+        "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\")": ["MPL-1.1"],
+        "They met under the terms of the treaty, and the software is provided to any person.": [],
+    }
+    assert {text: [name for name, *_ in scanner.find(text)] for text in notices} == notices
+
+
 def test_toxic_texts_score_higher_on_held_out_rows(spark):
     rng = random.Random(6)
     # Made-up texts: the toxic half holds a few insults.
