@@ -2,7 +2,8 @@
 
 Every text gets counts of words, characters, symbols, repeated lines and
 repeated passages. Texts that pass the base rules are judged against others of
-their language and source. The minimum covariance determinant method estimates
+their language and source, texts of small sources against their whole language.
+The minimum covariance determinant method estimates
 the centre and covariance of each group from its most central three quarters:
 starting from medians, it measures every text's Mahalanobis distance, keeps the
 nearest texts, estimates again from them, and repeats. Junk therefore does not
@@ -26,7 +27,7 @@ from kestrel.runtime import read_table, stored
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# Groups with fewer texts are judged with their whole language, and small languages with all texts.
+# Texts of smaller groups are judged against all texts of their language, and those of small languages against all texts.
 MIN_GROUP = 200
 CENTRAL_SHARE = 0.75
 STEPS = 3
@@ -115,20 +116,34 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 
 def _grouped(counts: DataFrame) -> DataFrame:
-    """Texts that pass the base rules, with the group to judge them in and its typical word length."""
+    """Texts that pass the base rules, once for each group whose model they are part of.
+
+    ``judged`` marks the one group that a text is judged in. Languages and the
+    whole table are groups only if they have small groups to judge.
+    """
     passed = counts.where("not base_failed")
-    levels = [F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"}), F.to_json(F.struct("lang"), {"ignoreNullFields": "false"}), F.lit("all")]
-    named = passed.select("*", *[level.alias(f"level_{i}") for i, level in enumerate(levels)])
+    key = lambda *names: F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
+    named = passed.select("*", key("lang", "source").alias("level_0"), key("lang").alias("level_1"))
     by_source = stored(
         named.groupBy("level_0", "level_1").agg(F.count(F.lit(1)).alias("size")), "group-sizes"
     )
-    by_language = by_source.groupBy("level_1").agg(F.sum("size").alias("language_size"))
-    groups = by_source.join(by_language, "level_1").select(
+    by_language = by_source.groupBy("level_1").agg(
+        F.sum("size").alias("language_size"), (F.min("size") < MIN_GROUP).alias("small_sources")
+    )
+    small_languages = by_language.agg((F.min("language_size") < MIN_GROUP).alias("small_languages"))
+    own, language = F.col("size") >= MIN_GROUP, F.col("language_size") >= MIN_GROUP
+    member = lambda used, group, judged: F.when(used, F.struct(group.alias("group"), judged.alias("judged")))
+    groups = by_source.join(by_language, "level_1").crossJoin(small_languages).select(
         "level_0",
-        F.when(F.col("size") >= MIN_GROUP, F.col("level_0"))
-        .when(F.col("language_size") >= MIN_GROUP, F.col("level_1")).otherwise(F.lit("all")).alias("group"),
+        F.array_compact(
+            F.array(
+                member(own, F.col("level_0"), F.lit(True)),
+                member(language & F.col("small_sources"), F.col("level_1"), ~own),
+                member(F.col("small_languages"), F.lit("all"), ~own & ~language),
+            )
+        ).alias("groups"),
     )
-    return named.join(stored(groups, "groups"), "level_0").drop("level_0", "level_1", "level_2")
+    return named.join(stored(groups, "groups"), "level_0").select(*counts.columns, F.inline("groups"))
 
 
 def _measures(texts: DataFrame) -> DataFrame:
@@ -141,7 +156,7 @@ def _measures(texts: DataFrame) -> DataFrame:
     length = F.col("word_chars") / F.col("n_words")
     typical = stored(texts.groupBy("group").agg(F.percentile_approx(length, 0.5, 1000).alias("typical")), "word-lengths")
     return texts.join(typical, "group").select(
-        "doc_id", "group",
+        "doc_id", "group", "judged",
         ((length - F.col("typical")) / F.col("typical") / F.sqrt(0.25 / F.col("n_words") + F.lit(0.001))).alias("length_shift"),
         F.log1p(100 * F.col("n_symbols") / F.col("word_chars")).alias("symbols"),
         (F.col("n_dup_lines") / F.col("n_lines")).alias("repeated_lines"),
@@ -175,7 +190,7 @@ def _distances(texts: DataFrame, model: DataFrame) -> DataFrame:
             rest = rest - F.col(f"root_{i}_{j}") * F.col(f"part_{j}")
         placed = placed.withColumn(f"part_{i}", rest / F.col(f"root_{i}_{i}"))
     total = sum((F.col(f"part_{i}") * F.col(f"part_{i}") for i in range(1, len(MEASURES))), F.col("part_0") * F.col("part_0"))
-    return placed.select("doc_id", "group", *MEASURES, total.alias("distance"))
+    return placed.select("doc_id", "group", "judged", *MEASURES, total.alias("distance"))
 
 
 def _start(texts: DataFrame) -> DataFrame:
@@ -198,7 +213,7 @@ def outlier_distances(counts: DataFrame) -> DataFrame:
         placed = stored(_distances(texts, model), "distances")
         limit = stored(placed.groupBy("group").agg(F.percentile_approx("distance", CENTRAL_SHARE, 1000).alias("limit")), "limits")
         model = _estimate(placed.join(limit, "group").where("distance <= limit"), CONSISTENCY)
-    return _distances(texts, model).select("doc_id", "distance")
+    return _distances(texts.where("judged"), model).select("doc_id", "distance")
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:

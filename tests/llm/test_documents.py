@@ -81,6 +81,19 @@ def test_outliers_go_and_ordinary_texts_stay(spark):
     assert kept == set(range(400))
 
 
+def test_rare_sources_are_judged_against_all_texts_of_their_language(spark):
+    rng = random.Random(7)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(2, 8))) for _ in range(rng.randint(30, 300)))
+    junk = lambda: " ".join(w + "%%%" for w in text().split())
+    rows = [(text(), "en", "large") for _ in range(400)]
+    # Made-up junk: most of a rare source, a source of one text, and a language of one text.
+    rows += [(junk(), "en", "rare") for _ in range(20)] + [(text(), "en", "rare"), (junk(), "en", "lone"), (junk(), "xx", "lone")]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id bigint, text string, lang string, source string")
+    verdicts = text_outliers.quality_verdicts(docs).collect()
+    assert len(verdicts) == len(rows)
+    assert {r["doc_id"] for r in verdicts if r["kept"]} == {*range(400), 420}
+
+
 def test_settling_keeps_the_sum_and_the_chances():
     rng = np.random.default_rng(1)
     chances = [0.2, 0.7, 0.5, 0.9, 0.3]
