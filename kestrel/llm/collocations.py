@@ -7,16 +7,17 @@ phrases one word longer, the entry that a prefix has in the stripe of its own pr
 is its total, and its largest entry tells how much of the prefix lies in one longer
 phrase.
 
-Stripes grow by a word a level. A phrase can only be frequent when its words and
-word pairs are, so later levels look at those alone, through a bit map of fixed size.
-The map may let rare phrases through, which are counted and left out; it never holds
-back a frequent one. The stripes of very frequent prefixes are cut into parts by the
+Prefixes grow by a word a pass. A phrase can only be frequent when both phrases one
+word shorter are, so later passes look at those alone, through a bit map of fixed
+size. The map may let rare phrases through, which are counted and left out; it never
+holds back a frequent one. The stripes of very frequent prefixes are cut into parts by the
 following word, so that no task gets a whole one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -39,7 +40,7 @@ COVERED = 80
 SCALE = 2_000_000
 
 # Text is counted this many bytes at a time, cut between pieces.
-_CHUNK = 16_000_000
+_CHUNK = 8_000_000
 _MAP_BITS = 1 << 26
 # Prefixes with more than this share of all words are cut into parts; there are at most as many as its inverse.
 _HOT_SHARE = 1 / 2000
@@ -80,12 +81,11 @@ def _chunks(batch: pa.RecordBatch, size: int) -> Iterator[tuple[str, pa.StringAr
                 yield lang, pc.ascii_split_whitespace(pa.array([text.replace(b".", b" . ")], pa.large_binary()).cast(pa.large_string())).flatten()
 
 
-def _counter(level: int, allowed, hot: np.ndarray | None):
-    """Counts stripes with prefixes of no word (level 1), one word (2), or two and three words (3)."""
+def _counter(length: int, allowed, hot: np.ndarray | None):
+    """Counts the stripes that hold phrases of ``length`` words, as far as both phrases one word shorter are allowed."""
     chunk = _CHUNK
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = allowed.value if allowed else None
         for batch in batches:
             for lang, words in _chunks(batch, chunk):
                 coded = words.dictionary_encode()
@@ -93,66 +93,45 @@ def _counter(level: int, allowed, hot: np.ndarray | None):
                 names = vocabulary.to_pylist()
                 # Splitting leaves an empty name at the ends of a chunk.
                 hashes, is_word = _hashes(lang, names), np.array([name not in ("", ".") for name in names], bool)
-
-                def stripes(length: int, places: np.ndarray, codes: np.ndarray) -> pa.RecordBatch:
-                    """One row per stripe of the phrases of ``length`` words that start at ``places``; equal codes are equal phrases."""
-                    _, first, counts = np.unique(codes, return_index=True, return_counts=True)
-                    at = places[first]
-                    following = ids[at + length - 1]
-                    if length == 1:
-                        whole = np.ones(len(at), bool)
-                    else:
-                        whole = np.isin(hashes[ids[at]] if length == 2 else _paired(hashes[ids[at]], hashes[ids[at + 1]]), hot)
-                    parts = np.where(whole, hashes[following] % np.uint64(_PARTS), 0).astype(np.int32)
-                    # Sorted codes have equal prefixes together; parts order what lies within one.
-                    prefix = np.zeros(len(at), np.int64)
-                    for k in range(length - 1):
-                        prefix = np.unique(prefix * len(names) + ids[at + k], return_inverse=True)[1]
-                    order = np.lexsort((parts, prefix))
-                    new = np.ones(len(at), bool)
-                    new[1:] = (np.diff(prefix[order]) != 0) | (np.diff(parts[order]) != 0)
-                    begins = np.flatnonzero(new)
-                    offsets = pa.array(np.append(begins, len(at)).astype(np.int32))
-                    heads = at[order][begins]
-                    text = pa.array([""] * len(heads), pa.string())
-                    if length > 1:
-                        text = pc.binary_join_element_wise(*[vocabulary.take(pa.array(ids[heads + k])) for k in range(length - 1)], " ")
-                    return pa.RecordBatch.from_arrays(
-                        [pa.array([lang] * len(heads), pa.string()), text, pa.array(parts[order][begins]),
-                         pa.ListArray.from_arrays(offsets, vocabulary.take(pa.array(following[order]))),
-                         pa.ListArray.from_arrays(offsets, pa.array(counts[order]))],
-                        names=["lang", "prefix", "part", "next", "counts"],
-                    )
-
-                if level == 1:
-                    places = np.flatnonzero(is_word[ids])
-                    yield stripes(1, places, ids[places])
-                    continue
-                if level == 2:
-                    is_word &= _in_map(bits, hashes)
-                pairs = np.flatnonzero(is_word[ids[:-1]] & is_word[ids[1:]])
-                codes = ids[pairs] * len(names) + ids[pairs + 1]
-                if level == 2:
-                    yield stripes(2, pairs, codes)
-                    continue
-                kept = _in_map(bits, _paired(hashes[ids[pairs]], hashes[ids[pairs + 1]]))
-                places, codes = pairs[kept], codes[kept]
-                frequent = np.zeros(len(ids), bool)
-                frequent[places] = True
-                for length in (3, 4):
-                    # A phrase and the pair at its end make the next longer one.
-                    codes = np.unique(codes, return_inverse=True)[1]
-                    longer = frequent[places + length - 2]
-                    places, codes = places[longer], codes[longer]
-                    codes = codes * len(names) + ids[places + length - 1]
-                    yield stripes(length, places, codes)
+                if length == 2:
+                    is_word &= _in_map(allowed.value, hashes)
+                here = is_word[ids]
+                places = np.flatnonzero(np.logical_and.reduce([here[k : len(here) - length + 1 + k] for k in range(length)]))
+                if length > 2:
+                    shorter = lambda at: reduce(_paired, (hashes[ids[at + k]] for k in range(length - 1)))
+                    places = places[_in_map(allowed.value, shorter(places))]
+                    places = places[_in_map(allowed.value, shorter(places + 1))]
+                codes = ids[places]
+                for k in range(1, length):
+                    codes = (codes if k == 1 else np.unique(codes, return_inverse=True)[1]) * len(names) + ids[places + k]
+
+                # Equal codes are equal phrases; in their order, the phrases of one prefix are together.
+                codes, first, counts = np.unique(codes, return_index=True, return_counts=True)
+                places = places[first]
+                following, prefixes = ids[places + length - 1], codes // len(names) if length > 1 else np.zeros(len(codes), np.int64)
+                split = np.isin(reduce(_paired, (hashes[ids[places + k]] for k in range(length - 1))), hot) if length > 1 else True
+                parts = np.where(split, hashes[following] % np.uint64(_PARTS), 0).astype(np.int32)
+                order = np.lexsort((parts, prefixes))
+                new = np.ones(len(order), bool)
+                new[1:] = (np.diff(prefixes[order]) != 0) | (np.diff(parts[order]) != 0)
+                begins = np.flatnonzero(new)
+                offsets, heads = pa.array(np.append(begins, len(order)).astype(np.int32)), places[order][begins]
+                prefix = [vocabulary.take(pa.array(ids[heads + k])) for k in range(length - 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(heads), pa.string()),
+                     pc.binary_join_element_wise(*prefix, " ") if prefix else pa.array([""] * len(heads), pa.string()),
+                     pa.array(parts[order][begins]),
+                     pa.ListArray.from_arrays(offsets, vocabulary.take(pa.array(following[order]))),
+                     pa.ListArray.from_arrays(offsets, pa.array(counts[order]))],
+                    names=["lang", "prefix", "part", "next", "counts"],
+                )
 
     return count
 
 
-def _merged(texts: DataFrame, level: int, allowed=None, hot: np.ndarray | None = None) -> DataFrame:
+def _merged(texts: DataFrame, length: int, allowed=None, hot: np.ndarray | None = None) -> DataFrame:
     """(lang, prefix, next, f): all stripes of one prefix added up word by word."""
-    stripes = texts.mapInArrow(_counter(level, allowed, hot), _STRIPES).repartition("lang", "prefix", "part")
+    stripes = texts.mapInArrow(_counter(length, allowed, hot), _STRIPES).repartition("lang", "prefix", "part")
     # Words are grouped where their stripe lies, so stripes move once.
     return (
         stripes.select("lang", "prefix", "part", F.inline(F.arrays_zip("next", "counts")))
@@ -161,7 +140,7 @@ def _merged(texts: DataFrame, level: int, allowed=None, hot: np.ndarray | None =
 
 
 def _bit_map(phrases: DataFrame) -> np.ndarray:
-    """Marks every phrase of one or two words in a map of fixed size."""
+    """Marks phrases of equally many words in a map of fixed size."""
     size = _MAP_BITS
 
     def cells(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,11 +155,12 @@ def _bit_map(phrases: DataFrame) -> np.ndarray:
 
 
 def _phrase_hashes(phrases: pd.DataFrame) -> np.ndarray:
-    """Hashes of phrases of one word, or of two, as the counting tasks have them."""
+    """Hashes of phrases of equally many words, as the counting tasks have them."""
     hashes = np.zeros(len(phrases), np.uint64)
     for lang, rows in phrases.groupby("lang", sort=False).indices.items():
-        prefix, last = phrases["prefix"].to_numpy()[rows], _hashes(lang, phrases["next"].to_numpy()[rows])
-        hashes[rows] = np.where(prefix == "", last, _paired(_hashes(lang, prefix), last))
+        some = phrases.iloc[rows]
+        words = [*(zip(*some["prefix"].str.split(" ")) if some["prefix"].iloc[0] else ()), some["next"]]
+        hashes[rows] = reduce(_paired, (_hashes(lang, w) for w in words))
     return hashes
 
 
@@ -204,11 +184,11 @@ def phrase_counts(docs: DataFrame, min_count: int = MIN_COUNT) -> tuple[DataFram
     sizes = stored(words.groupBy("lang").agg(F.sum("f").alias("n")), "sizes")
     total = sizes.agg(F.sum("n")).first()[0] or 0
     levels = [words.where(F.col("f") >= min_count)]
-    for level in (2, 3):
+    for length in range(2, LONGEST + 1):
         allowed = spark.sparkContext.broadcast(_bit_map(levels[-1]))
-        merged = _merged(texts, level, allowed, _hot(levels[-1], total))
+        merged = _merged(texts, length, allowed, _hot(levels[-1], total))
         levels.append(stored(merged.where(F.col("f") >= min_count), "phrases"))
-    return levels[0].unionByName(levels[1]).unionByName(levels[2]), sizes
+    return reduce(DataFrame.unionByName, levels), sizes
 
 
 def scored_phrases(phrases: DataFrame) -> DataFrame:
