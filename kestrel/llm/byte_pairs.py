@@ -33,7 +33,7 @@ _SPLIT = regex.compile(PIECES.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\
 _LOOKAHEAD = 2
 _WINDOW = 1_000_000
 # An encoder remembers the ids of this many pieces, and of pieces up to this length.
-_KNOWN_PIECES = 500_000
+_KNOWN_PIECES = 400_000
 _KNOWN_LENGTH = 64
 
 
@@ -65,7 +65,7 @@ class BytePairs(dict):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.compatible = lru_cache(1 << 20)(self._compatible)
+        self.compatible = lru_cache(1 << 18)(self._compatible)
 
     def _merged(self, text: bytes) -> list[bytes]:
         """``text`` after merging neighbours of the lowest rank, the first of equals, until none can merge."""
@@ -83,10 +83,12 @@ class BytePairs(dict):
 
     def extend(self, text: bytes, last: list[int]) -> list[int]:
         """Extends ``last``, the length of the last token of each prefix from length 0 on, to all prefixes of ``text``."""
+        ranks, compatible, longest = self.ranks, self.compatible, self.longest
         for end in range(len(last), len(text) + 1):
-            for length in range(1, min(end, self.longest) + 1):
-                token, start = text[end - length : end], end - length
-                if token in self.ranks and self.compatible(text[start - last[start] : start], token):
+            for length in range(1, min(end, longest) + 1):
+                start = end - length
+                token = text[start:end]
+                if token in ranks and compatible(text[start - last[start] : start], token):
                     last.append(length)
                     break
             else:
