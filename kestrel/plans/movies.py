@@ -18,6 +18,7 @@ from kestrel.operators.topk import top_k, top_k_per_group
 from kestrel.plans.ratings import MAX_SECONDS, utc_year
 from kestrel.plans.typed_sql import TYPED_LINKS, TYPED_MOVIES, TYPED_RATINGS
 from kestrel.runtime import broadcast_if_small, run_dir, stored
+from kestrel.sources.keyed_files import write_json_per_key
 from kestrel.sources.sinks import read_json, write_json
 from kestrel.sources.tables import load_links, load_movies, load_ratings, read_raw, table_path
 
@@ -130,21 +131,14 @@ def run_user_top_movies(spark: SparkSession, data_dir: str, output_root: str, us
 
 
 def run_all_users_top_movies(spark: SparkSession, data_dir: str, output_root: str, k: int = 10) -> DataFrame:
-    """Every user's top list, each user's rows saved in its own folder ``topratings/user=<id>``.
+    """Every user's top list, each user's rows saved as one JSON Lines file under ``topratings/user/<id>``.
 
-    Rows are hash-partitioned by user before the write, so each user's list
-    is one file. The lists are first stored as one table and returned from
-    there, which spares listing one folder per user to read them back.
+    The lists are first stored as one table and returned from there, which
+    spares listing one folder per user to read them back.
     """
     movies, links = load_movies(spark, data_dir), load_links(spark, data_dir)
     top = stored(all_users_top_movies(movies, load_ratings(spark, data_dir), links, k), "top_lists")
-    target = f"{output_root.rstrip('/')}/topratings"
-    # Folder creation, not bytes, dominates this write, so the number of
-    # writing tasks follows the cluster's parallelism: an explicit count also
-    # keeps adaptive execution from merging the small partitions into one task.
-    writers = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keyed = top.withColumn("user", F.col("userId")).repartition(writers, "user")
-    write_json(keyed, target, "errorifexists", partition_by=["user"])
+    write_json_per_key(top, f"{output_root.rstrip('/')}/topratings", F.concat(F.lit("user/"), "userId"), ["rank"])
     return top
 
 

@@ -49,7 +49,7 @@ def test_user_top_movies_saves_json_and_refuses_to_overwrite(spark, sf001, tmp_p
 def test_all_users_top_movies(spark, sf001, tmp_path):
     saved = mv.all_users_top_movies_job(spark, sf001, str(tmp_path / "all"))
     assert_same_rows(spark_rows(saved), duckdb_rows(sf001, mv.ALL_USERS_TOP_MOVIES_SQL))
-    assert (tmp_path / "all" / "topratings" / "user=5").is_dir()
+    assert (tmp_path / "all" / "topratings" / "user" / "5" / "part-00000.json").is_file()
 
 
 def _tables(spark, movies, ratings, links):
