@@ -36,7 +36,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
 
     Sources in code point order, null last, take ``weights`` in turn. Targets
     share the total size by weight; a target stops at ``most`` times the size
-    of its source, and the others share what that leaves.
+    of its source, and the others share what that leaves. Without any words, all targets are 0.
     """
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("documents"))
     placed = with_sorted_positions(sources, [F.col("source").asc_nulls_last()])
@@ -51,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, most: i
             F.count_if(over), F.coalesce(F.sum(F.when(over, limit)), F.lit(0)), F.coalesce(F.sum(F.when(~over, F.col("weight"))), F.lit(0))
         ).first()
         # Stopping more sources only raises the share of the others, so an unchanged count is final.
-        if now == stopped or not sharing:
+        if now == stopped or not sharing or not total:
             break
         per_weight, stopped = (total - taken) / sharing, now if per_weight else -1
     target = F.least(F.col("weight") * F.lit(float(per_weight)), limit.cast("double"))

@@ -2,12 +2,16 @@
 
 Every text gets counts of words, characters, symbols, repeated lines and
 repeated passages. Texts that pass the base rules are judged against others of
-their language and source, texts of small sources against their whole language.
-The minimum covariance determinant method estimates
+their language and source. The minimum covariance determinant method estimates
 the centre and covariance of each group from its most central three quarters:
-starting from medians, it measures every text's Mahalanobis distance, keeps the
-nearest texts, estimates again from them, and repeats. Junk therefore does not
-widen the limits that are to catch it. Texts too far from the centre go.
+from each of several starts, it measures every text's Mahalanobis distance, keeps
+the nearest texts, estimates again from them, and repeats; the estimate with the
+smallest determinant counts. Junk therefore does not widen the limits that are to
+catch it. Texts too far from the centre go.
+
+The fewer texts a source has, the more its estimate leans on that of its language,
+and that of a rare language on all texts. Nothing changes at a certain size, so one
+text more or less does not turn the verdict on others.
 
 Everything is SQL functions. The texts are read once; the later passes read the
 stored counts, a few numbers per document.
@@ -27,9 +31,11 @@ from kestrel.runtime import read_table, stored
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
-# Texts of smaller groups are judged against all texts of their language, and those of small languages against all texts.
-MIN_GROUP = 200
+# A group with this many texts counts as much as the larger group that it is part of.
+EVEN_SIZE = 200
 CENTRAL_SHARE = 0.75
+# Starting spreads, as multiples of the least ones: one for groups that are alike, one for varied ones.
+STARTS = (1.0, 4.0)
 STEPS = 3
 # Makes the covariance of the central three quarters of a four-dimensional normal sample that of the whole.
 CONSISTENCY = 1.49
@@ -115,105 +121,118 @@ def text_counts(docs: DataFrame) -> DataFrame:
     )
 
 
-def _grouped(counts: DataFrame) -> DataFrame:
-    """Texts that pass the base rules, once for each group whose model they are part of.
+def _measures(counts: DataFrame) -> DataFrame:
+    """The transformed vector of each text that passes the base rules, and the groups that it is part of.
 
-    ``judged`` marks the one group that a text is judged in. Languages and the
-    whole table are groups only if they have small groups to judge.
+    The first measure is how far the mean word length is from the median of the
+    language, over the spread to expect of a text with so many words, so short
+    texts are not rejected for their chance variation. The median of a rare
+    language leans on that of all texts.
     """
-    passed = counts.where("not base_failed")
     key = lambda *names: F.to_json(F.struct(*names), {"ignoreNullFields": "false"})
-    named = passed.select("*", key("lang", "source").alias("level_0"), key("lang").alias("level_1"))
-    by_source = stored(
-        named.groupBy("level_0", "level_1").agg(F.count(F.lit(1)).alias("size")), "group-sizes"
-    )
-    by_language = by_source.groupBy("level_1").agg(
-        F.sum("size").alias("language_size"), (F.min("size") < MIN_GROUP).alias("small_sources")
-    )
-    small_languages = by_language.agg((F.min("language_size") < MIN_GROUP).alias("small_languages"))
-    own, language = F.col("size") >= MIN_GROUP, F.col("language_size") >= MIN_GROUP
-    member = lambda used, group, judged: F.when(used, F.struct(group.alias("group"), judged.alias("judged")))
-    groups = by_source.join(by_language, "level_1").crossJoin(small_languages).select(
-        "level_0",
-        F.array_compact(
-            F.array(
-                member(own, F.col("level_0"), F.lit(True)),
-                member(language & F.col("small_sources"), F.col("level_1"), ~own),
-                member(F.col("small_languages"), F.lit("all"), ~own & ~language),
-            )
-        ).alias("groups"),
-    )
-    return named.join(stored(groups, "groups"), "level_0").select(*counts.columns, F.inline("groups"))
-
-
-def _measures(texts: DataFrame) -> DataFrame:
-    """The transformed vector of each text.
-
-    The first measure is how far the mean word length is from the group's
-    median, over the spread to expect of a text with so many words, so short
-    texts are not rejected for their chance variation.
-    """
     length = F.col("word_chars") / F.col("n_words")
-    typical = stored(texts.groupBy("group").agg(F.percentile_approx(length, 0.5, 1000).alias("typical")), "word-lengths")
-    return texts.join(typical, "group").select(
-        "doc_id", "group", "judged",
-        ((length - F.col("typical")) / F.col("typical") / F.sqrt(0.25 / F.col("n_words") + F.lit(0.001))).alias("length_shift"),
+    texts = counts.where("not base_failed").select("*", key("lang", "source").alias("own"), key("lang").alias("language"), length.alias("length"))
+    median = F.percentile_approx("length", 0.5, 1000)
+    overall = texts.agg(median).first()[0]
+    weight = F.count(F.lit(1)) / (F.count(F.lit(1)) + EVEN_SIZE)
+    typical = stored(texts.groupBy("language").agg((weight * median + (1 - weight) * F.lit(overall)).alias("typical")), "word-lengths")
+    return texts.join(typical, "language").select(
+        "doc_id", "own", "language",
+        ((F.col("length") - F.col("typical")) / F.col("typical") / F.sqrt(0.25 / F.col("n_words") + F.lit(0.001))).alias("length_shift"),
         F.log1p(100 * F.col("n_symbols") / F.col("word_chars")).alias("symbols"),
         (F.col("n_dup_lines") / F.col("n_lines")).alias("repeated_lines"),
         (F.col("n_repeat_words") / F.col("n_words")).alias("repeated_words"),
     )
 
 
-def _estimate(texts: DataFrame, scale: float) -> DataFrame:
-    """Per group: the mean of each measure and the Cholesky factor of their covariance."""
-    covariances = [
-        (F.covar_pop(a, b) * scale).alias(f"cov_{i}_{j}") for i, a in enumerate(MEASURES) for j, b in enumerate(MEASURES[: i + 1])
+_SIZE = range(len(MEASURES))
+_CENTRE = [f"centre_{i}" for i in _SIZE]
+_COVARIANCE = [f"cov_{i}_{j}" for i in _SIZE for j in range(i + 1)]
+
+
+def _estimate(texts: DataFrame, keys: list[str], scale: float) -> DataFrame:
+    """Per group: the mean of each measure and their covariance, with the least variance on its diagonal."""
+    covariance = [
+        (F.covar_pop(MEASURES[i], MEASURES[j]) * scale + (LEAST_SPREAD[MEASURES[i]] ** 2 if i == j else 0.0)).alias(f"cov_{i}_{j}")
+        for i in _SIZE for j in range(i + 1)
     ]
-    model = texts.groupBy("group").agg(*[F.avg(m).alias(f"centre_{i}") for i, m in enumerate(MEASURES)], *covariances)
-    for i, name in enumerate(MEASURES):
+    return texts.groupBy(*keys).agg(*[F.avg(m).alias(c) for m, c in zip(MEASURES, _CENTRE)], *covariance)
+
+
+def _with_roots(model: DataFrame) -> DataFrame:
+    """Adds the Cholesky factor of each covariance; the product of its diagonal is the root of the determinant."""
+    for i in _SIZE:
         for j in range(i + 1):
             rest = F.col(f"cov_{i}_{j}")
             for k in range(j):
                 rest = rest - F.col(f"root_{i}_{k}") * F.col(f"root_{j}_{k}")
-            # The least variance on the diagonal also keeps every root above zero.
-            root = F.sqrt(F.greatest(rest, F.lit(0.0)) + LEAST_SPREAD[name] ** 2) if i == j else rest / F.col(f"root_{j}_{j}")
+            # Rounding can't take a root below the least spread, which the covariance contains.
+            root = F.sqrt(F.greatest(rest, F.lit(LEAST_SPREAD[MEASURES[i]] ** 2))) if i == j else rest / F.col(f"root_{j}_{j}")
             model = model.withColumn(f"root_{i}_{j}", root)
-    return stored(model.drop(*[f"cov_{i}_{j}" for i in range(len(MEASURES)) for j in range(i + 1)]), "group-models")
+    return model
 
 
-def _distances(texts: DataFrame, model: DataFrame) -> DataFrame:
-    """The squared Mahalanobis distance of each text from its group's centre."""
-    placed = texts.join(model, "group")
+def _distances(texts: DataFrame, model: DataFrame, key: str) -> DataFrame:
+    """The texts with the squared Mahalanobis distance of each from the centre of its group."""
+    placed = texts.join(_with_roots(model), key)
     for i, name in enumerate(MEASURES):
-        rest = F.col(name) - F.col(f"centre_{i}")
+        rest = F.col(name) - F.col(_CENTRE[i])
         for j in range(i):
             rest = rest - F.col(f"root_{i}_{j}") * F.col(f"part_{j}")
         placed = placed.withColumn(f"part_{i}", rest / F.col(f"root_{i}_{i}"))
     total = sum((F.col(f"part_{i}") * F.col(f"part_{i}") for i in range(1, len(MEASURES))), F.col("part_0") * F.col("part_0"))
-    return placed.select("doc_id", "group", "judged", *MEASURES, total.alias("distance"))
+    return placed.withColumn("distance", total)
 
 
-def _start(texts: DataFrame) -> DataFrame:
-    """A first model that outliers cannot move: medians, and the least spreads as a diagonal covariance."""
-    size = range(len(MEASURES))
-    medians = texts.groupBy("group").agg(*[F.percentile_approx(m, 0.5, 1000).alias(f"centre_{i}") for i, m in enumerate(MEASURES)])
-    return stored(
-        medians.select(
-            "*", *[F.lit(LEAST_SPREAD[MEASURES[i]] if i == j else 0.0).alias(f"root_{i}_{j}") for i in size for j in range(i + 1)]
-        ),
+def _group_models(texts: DataFrame) -> DataFrame:
+    """The estimate with the smallest determinant for each source of a language, each language and the whole table.
+
+    ``texts`` has a row for each group that a text is part of.
+    """
+    medians = texts.groupBy("group").agg(F.count(F.lit(1)).alias("size"), *[F.percentile_approx(m, 0.5, 1000).alias(c) for m, c in zip(MEASURES, _CENTRE)])
+    # All starts advance together, each as a group of its own.
+    start = F.explode(F.array(*[F.lit(s) for s in STARTS])).alias("start")
+    spread = lambda i, j: F.col("start") ** 2 * LEAST_SPREAD[MEASURES[i]] ** 2 if i == j else F.lit(0.0)
+    named = F.struct("group", "start").alias("run")
+    model = stored(
+        medians.select("group", "size", *_CENTRE, start).select(named, *_CENTRE, *[spread(i, j).alias(f"cov_{i}_{j}") for i in _SIZE for j in range(i + 1)]),
         "group-models",
     )
+    runs = texts.select("group", *MEASURES, start).select(named, *MEASURES)
+    for _ in range(STEPS):
+        placed = stored(_distances(runs, model, "run").select("run", *MEASURES, "distance"), "distances")
+        limit = stored(placed.groupBy("run").agg(F.percentile_approx("distance", CENTRAL_SHARE, 1000).alias("limit")), "limits")
+        model = stored(_estimate(placed.join(limit, "run").where("distance <= limit"), ["run"], CONSISTENCY), "group-models")
+    determinant = F.lit(1.0)
+    for i in _SIZE:
+        determinant = determinant * F.col(f"root_{i}_{i}")
+    best = _with_roots(model).groupBy("run.group").agg(F.min(F.struct(determinant.alias("determinant"), "run.start", *_CENTRE, *_COVARIANCE)).alias("best"))
+    return stored(best.select("group", "best.*").join(medians.select("group", "size"), "group"), "best-models")
+
+
+def _leaning(part: DataFrame, whole: DataFrame, key: str) -> DataFrame:
+    """The models of ``part``, each mixed with that of the larger group in column ``key`` by its size."""
+    weight = F.col("part.size") / (F.col("part.size") + EVEN_SIZE)
+    mixed = [(weight * F.col(f"part.{c}") + (1 - weight) * F.col(f"whole.{c}")).alias(c) for c in _CENTRE + _COVARIANCE]
+    others = [c for c in part.columns if c not in _CENTRE + _COVARIANCE]
+    joined = part.alias("part").join(whole.alias("whole"), F.col(f"part.{key}") == F.col("whole.group"))
+    return joined.select(*[F.col(f"part.{c}").alias(c) for c in others], *mixed)
 
 
 def outlier_distances(counts: DataFrame) -> DataFrame:
     """(doc_id, distance) of the texts that pass the base rules, from ``text_counts`` with ``base_failed``."""
-    texts = stored(_measures(_grouped(counts)), "measures")
-    model = _start(texts)
-    for _ in range(STEPS):
-        placed = stored(_distances(texts, model), "distances")
-        limit = stored(placed.groupBy("group").agg(F.percentile_approx("distance", CENTRAL_SHARE, 1000).alias("limit")), "limits")
-        model = _estimate(placed.join(limit, "group").where("distance <= limit"), CONSISTENCY)
-    return _distances(texts.where("judged"), model).select("doc_id", "distance")
+    texts = stored(_measures(counts), "measures")
+    member = lambda name: F.struct(name.alias("group"))
+    groups = texts.select(*MEASURES, F.inline(F.array(member(F.col("own")), member(F.col("language")), member(F.lit("all")))))
+    models = _group_models(groups)
+    parents = stored(texts.select("own", "language").distinct(), "groups")
+    whole = models.where("group = 'all'")
+    languages = _leaning(
+        models.join(parents.select("language").distinct(), F.col("group") == F.col("language"), "left_semi").withColumn("above", F.lit("all")), whole, "above"
+    )
+    sources = _leaning(models.join(parents.select(F.col("own").alias("group"), "language"), "group"), languages, "language")
+    own = stored(sources.select(F.col("group").alias("own"), *_CENTRE, *_COVARIANCE), "own-models")
+    return _distances(texts, own, "own").select("doc_id", "distance")
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:

@@ -148,9 +148,12 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         .select(F.col("toxic").cast("double").alias("label"), "fold", array_to_vector("features").alias("features")),
         "toxicity-features",
     )
-    trees = GBTClassifier(maxDepth=3, maxIter=25, stepSize=0.2, subsamplingRate=0.8, seed=1).fit(measured.where("fold != 0").coalesce(4))
+    # With very few labels, a part may lack texts of one kind; then both steps learn from all of them.
+    kinds = measured.select("label", (F.col("fold") == 0).alias("calibrates")).distinct().count()
+    fitted, calibrating = ("fold != 0", "fold = 0") if kinds == 4 else ("true", "true")
+    trees = GBTClassifier(maxDepth=3, maxIter=25, stepSize=0.2, subsamplingRate=0.8, seed=1).fit(measured.where(fitted).coalesce(4))
     chance = vector_to_array("probability")[1]
-    calibration = trees.transform(measured).where("fold = 0").select("label", chance.alias("chance"))
+    calibration = trees.transform(measured).where(calibrating).select("label", chance.alias("chance"))
     isotonic = IsotonicRegression(featuresCol="chance").fit(calibration)
 
     scored = trees.transform(

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import random
+import re
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from kestrel.llm import near_duplicates, packing, repeated_lines, text_outliers
 from kestrel.llm.licences import TEMPLATES, LicenceScanner, find_licences
-from kestrel.llm.mixing import copies_to_mix, settle
+from kestrel.llm.mixing import copies_to_mix, settle, source_targets
 from kestrel.llm.token_counts import commit_changes, token_totals
 from kestrel.llm.toxicity import toxicity_scores
 
@@ -94,6 +96,57 @@ def test_rare_sources_are_judged_against_all_texts_of_their_language(spark):
     assert {r["doc_id"] for r in verdicts if r["kept"]} == {*range(400), 420}
 
 
+def test_one_more_text_does_not_turn_other_verdicts(spark):
+    rng = random.Random(8)
+    text = lambda low, high: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(low, high))) for _ in range(rng.randint(30, 300)))
+    rows = [(text(2, 8), "en", "large") for _ in range(400)] + [(text(3, 9), "en", "other") for _ in range(210)]
+    docs = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id bigint, text string, lang string, source string")
+    counts = text_outliers.text_counts(docs).withColumn("base_failed", F.lit(False)).persist()
+    distances = [dict(text_outliers.outlier_distances(counts.where(f"doc_id < {400 + n}")).collect()) for n in (198, 199, 200, 201)]
+    for fewer, more in zip(distances, distances[1:]):
+        assert max(abs(more[i] - d) for i, d in fewer.items()) < 2
+
+
+def test_text_counts_equal_brute_force(spark):
+    rng = random.Random(9)
+    words = ["a", "b", "c", "É", "#x", "<b>", "\xa0", "long-word", "%"]
+    texts = ["".join(rng.choice(words) + rng.choice([" ", " ", "\n", "\t", "\r\n", "\x0b "]) for _ in range(rng.randint(0, 80))) for _ in range(200)]
+    docs = _texts(spark, texts + [None, "x " * 40]).selectExpr("*", "'en' AS lang", "'s' AS source")
+    for r in text_outliers.text_counts(docs).collect():
+        text = ([*texts, None, "x " * 40][r["doc_id"]]) or ""
+        found = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        windows = [tuple(found[i : i + 8]) for i in range(len(found) - 7)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)}
+        want = (len(found), sum(map(len, found)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated))
+        assert (r["n_words"], r["word_chars"], r["n_symbols"], r["n_dup_lines"], r["n_repeat_words"]) == want
+
+
+def test_targets_share_all_words_up_to_the_limit(spark):
+    sizes = {"a": 10, "b": 500, "c": 1, "d": 300, None: 40}
+    got = {r["source"]: r["target"] for r in source_targets(spark.createDataFrame([(k, v) for k, v in sizes.items()], "source string, size bigint")).collect()}
+    # Fill all targets up evenly by weight, until the whole size is given out.
+    weights, low, high = dict(zip(sizes, (5, 2, 1, 5, 2))), 0.0, 1e6
+    for _ in range(200):
+        middle = (low + high) / 2
+        low, high = (middle, high) if sum(min(weights[k] * middle, 3 * sizes[k]) for k in sizes) < 851 else (low, middle)
+    assert all(abs(got[k] - min(weights[k] * low, 3 * sizes[k])) < 1e-6 for k in sizes)
+
+
+def test_sources_without_words_have_no_target(spark):
+    for rows in ([("a", 0), ("b", 0)], []):
+        assert all(r["target"] == 0 for r in source_targets(spark.createDataFrame(rows, "source string, size bigint")).collect())
+    assert {r["copies"] for r in copies_to_mix(_texts(spark, ["", None, " "]).selectExpr("*", "'s' AS source")).collect()} == {0}
+
+
+def test_few_labels_still_give_every_text_a_score(spark):
+    docs = _texts(spark, [f"text number {i} " + ("you idiot" if i % 2 else "so kind") for i in range(60)])
+    for count in (0, 1, 2, 3, 6, 12, 20):
+        labels = docs.where(f"doc_id < {count}").selectExpr("doc_id", "cast(doc_id % 2 AS int) AS toxic")
+        scores = [r["score"] for r in toxicity_scores(docs, labels).collect()]
+        assert len(scores) == 60 and all(0 <= s <= 1 for s in scores)
+
+
 def test_settling_keeps_the_sum_and_the_chances():
     rng = np.random.default_rng(1)
     chances = [0.2, 0.7, 0.5, 0.9, 0.3]
