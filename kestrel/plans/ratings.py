@@ -18,6 +18,7 @@ from kestrel.operators.numbering import with_sorted_positions
 from kestrel.plans.typed_sql import DECIMAL_FULL, INTEGER_FULL, TYPED_LINKS, TYPED_MOVIES, TYPED_RATINGS
 from kestrel.runtime import run_dir
 from kestrel.sources.commits import commit_folder, commit_names, committed_folder
+from kestrel.sources.csv_records import read_quoted_csv
 from kestrel.sources.sinks import write_parquet
 from kestrel.sources.tables import (
     RATINGS_FIELDS,
@@ -242,7 +243,9 @@ def csv_to_json(spark: SparkSession, csv_path: str, json_path: str, mode: str =
     earlier output. ``options`` go to the CSV reader, such as the ``nullValue``
     of the file. Returns the written rows, read back with the same schema.
     """
-    rows = read_csv_header(spark, csv_path, **{"multiLine": True, "escape": '"'} | options)
+    # Files that quote or encode in another way are read by one task each.
+    usual = not {"quote", "escape", "encoding", "charset", "comment"} & set(options)
+    rows = read_quoted_csv(spark, csv_path, **options) if usual else read_csv_header(spark, csv_path, **{"multiLine": True, "escape": '"'} | options)
     rows.write.mode(mode).json(json_path)
     return spark.read.schema(rows.schema).json(json_path)
 
