@@ -174,32 +174,50 @@ CURRENT_SCHEMA = StructType(
 )
 
 
+# A table with more merges than this since it was last written whole is written whole again.
+MAX_MERGES = 16
+_WHOLE = "-whole"
+
+
+def _merges(spark: SparkSession, table_path: str) -> list[str]:
+    """The commits that make up a table: the newest whole one, if any, and the merges since."""
+    names = commit_names(spark, table_path)
+    return names[max((i for i, name in enumerate(names) if name.endswith(_WHOLE)), default=0) :]
+
+
 def current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest committed version of a current-ratings table; no rows where there is none yet."""
-    versions = commit_names(spark, table_path)
-    if not versions:
+    """The committed rows of a current-ratings table, one per (userId, movieId); none where there is no table yet."""
+    folders = [committed_folder(spark, table_path, name) for name in _merges(spark, table_path)]
+    if not folders:
         return spark.createDataFrame([], CURRENT_SCHEMA)
-    return spark.read.schema(CURRENT_SCHEMA).parquet(committed_folder(spark, table_path, versions[-1]))
+    rows = spark.read.schema(CURRENT_SCHEMA).parquet(*folders)
+    return latest_per_pair(rows) if len(folders) > 1 else rows
 
 
-def upsert_ratings(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
+def upsert_ratings(spark: SparkSession, updates: DataFrame, table_path: str, max_merges: int = MAX_MERGES) -> DataFrame:
     """Merge ``updates`` into the current-ratings table at ``table_path`` and return the table.
 
-    Rows of the table and the updates compete per (userId, movieId) by
-    :func:`latest_per_pair`, so applying the same updates again gives the
-    same rows. Each merge writes the whole merged table to a new folder and then
-    commits it as the next version. Only committed versions are read, so a
-    merge that dies half-way leaves the table as it was. Of two merges that
-    race for a version number one wins; the other merges again, on top of it.
+    A merge writes its own rows alone, to a new folder, and commits it. Readers
+    let the rows of all merges compete per (userId, movieId) by
+    :func:`latest_per_pair`, so neither the order of merges nor a repeated one
+    changes the table, and one that dies half-way leaves it as it was. After
+    more than ``max_merges`` the table is written whole, which spares readers
+    the older folders; merges that commit meanwhile still count.
     """
+    folder = f"rows-{uuid.uuid4().hex}"
+    latest_per_pair(updates.select(*RATINGS_FIELDS)).write.parquet(f"{table_path}/{folder}")
     while True:
-        version = len(commit_names(spark, table_path))
-        current = current_table(spark, table_path)
-        merged = latest_per_pair(current.unionByName(updates.select(*RATINGS_FIELDS)))
-        folder = f"rows-{uuid.uuid4().hex}"
-        merged.write.parquet(f"{table_path}/{folder}")
+        version = sum(not name.endswith(_WHOLE) for name in commit_names(spark, table_path))
         if commit_folder(spark, table_path, f"{version:012d}", folder):
-            return current_table(spark, table_path)
+            break
+    merges = _merges(spark, table_path)
+    if len(merges) > max_merges:
+        # Folders never change once committed, so exactly these merges are in it.
+        read = spark.read.schema(CURRENT_SCHEMA).parquet(*[committed_folder(spark, table_path, name) for name in merges])
+        whole = f"whole-{uuid.uuid4().hex}"
+        latest_per_pair(read).write.parquet(f"{table_path}/{whole}")
+        commit_folder(spark, table_path, merges[-1] + _WHOLE, whole)
+    return current_table(spark, table_path)
 
 
 def current_ratings_job(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -164,3 +164,21 @@ def test_csv_to_json_keeps_every_value_under_its_own_name(spark, tmp_path):
     source.write.options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, nullValue="-", escape='"').csv(str(tmp_path / "csv"))
     got = rt.csv_to_json(spark, str(tmp_path / "csv"), str(tmp_path / "json"), nullValue="-")
     assert sorted(spark_rows(got.select("movieId", "userId", "rating", "note"))) == sorted(rows)
+
+
+def test_a_small_merge_writes_its_own_rows_alone(spark, tmp_path):
+    target = str(tmp_path / "table")
+    rt.upsert_ratings(spark, _typed(spark, [(str(u), "1", "3.0", "10") for u in range(5000)]), target)
+    rt.upsert_ratings(spark, _typed(spark, [("7", "1", "4.0", "11"), ("7", "1", "2.0", "9")]), target)
+    newest = committed_folder(spark, target, commit_names(spark, target)[-1])
+    assert spark_rows(spark.read.parquet(newest)) == [(7, 1, 4.0, 11)]
+    assert rt.current_table(spark, target).count() == 5000
+
+
+def test_whole_tables_take_the_place_of_merges(spark, tmp_path):
+    target = str(tmp_path / "table")
+    for i in range(8):
+        merged = rt.upsert_ratings(spark, _typed(spark, [(str(i % 5), "1", "3.0", str(i)), ("9", "9", "1.0", "5")]), target, max_merges=3)
+        expected = {(u % 5, 1, 3.0, u) for u in range(max(0, i - 4), i + 1)} | {(9, 9, 1.0, 5)}
+        assert set(spark_rows(merged)) == expected
+        assert len(rt._merges(spark, target)) <= 4
