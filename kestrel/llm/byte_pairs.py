@@ -65,34 +65,72 @@ class BytePairs(dict):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.longest = max(map(len, ranks))
-        self.compatible = lru_cache(1 << 18)(self._compatible)
+        self.compatible = lru_cache(1 << 17)(self._compatible)
+        self.halves: dict[bytes, tuple[bytes, ...]] = {}
 
-    def _merged(self, text: bytes) -> list[bytes]:
-        """``text`` after merging neighbours of the lowest rank, the first of equals, until none can merge."""
+    def merged(self, text: bytes, below: int) -> tuple[bytes, ...]:
+        """``text`` after merging neighbours of the lowest rank, the first of equals, as long as it is ``below`` a rank."""
         parts = [text[i : i + 1] for i in range(len(text))]
         while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
+            rank, i = min((self.ranks.get(a + b, below), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank >= below:
                 break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        return tuple(parts)
+
+    def _edge(self, token: bytes, side: int) -> list[tuple[bytes, int]]:
+        """The parts that a token had at its left (0) or right end (-1) while it was merged, each with the rank that ended it."""
+        edge, end = [], len(self.ranks)
+        while True:
+            edge.append((token, end))
+            if len(token) == 1:
+                return edge[::-1]
+            end = self.ranks[token]
+            if token not in self.halves:
+                self.halves[token] = self.merged(token, end)
+            token = self.halves[token][side]
 
     def _compatible(self, before: bytes, token: bytes) -> bool:
-        """Whether the merges leave these two tokens side by side; after nothing, whether they leave the token whole."""
-        return self._merged(before + token) == ([before, token] if before else [token])
+        """Whether the merges leave these two tokens side by side; after nothing, whether they leave the token whole.
+
+        They do unless two parts that met at the border merged before either went into a larger part of its own token.
+        """
+        right = self._edge(token, 0)
+        if any(len(self.halves.get(part, "12")) != 2 for part, _ in right):
+            return False
+        if not before:
+            return True
+        left, i, j = self._edge(before, -1), 0, 0
+        while True:
+            (a, a_ends), (b, b_ends) = left[i], right[j]
+            across = self.ranks.get(a + b, len(self.ranks))
+            # Of equal merges, the one further left comes first.
+            if across < a_ends and across <= b_ends and across < len(self.ranks):
+                return False
+            if i + 1 == len(left) and j + 1 == len(right):
+                return True
+            if a_ends <= b_ends and i + 1 < len(left):
+                i += 1
+            else:
+                j += 1
 
     def extend(self, text: bytes, last: list[int]) -> list[int]:
         """Extends ``last``, the length of the last token of each prefix from length 0 on, to all prefixes of ``text``."""
         ranks, compatible, longest = self.ranks, self.compatible, self.longest
         for end in range(len(last), len(text) + 1):
-            for length in range(1, min(end, longest) + 1):
-                start = end - length
-                token = text[start:end]
-                if token in ranks and compatible(text[start - last[start] : start], token):
-                    last.append(length)
-                    break
-            else:
-                raise ValueError("the vocabulary lacks a single byte")
+            # Just one length is right. Often the last token of the prefix before goes on by this byte.
+            length = last[end - 1] + 1
+            start = end - length
+            token = text[start:end]
+            if token not in ranks or not compatible(text[start - last[start] : start], token):
+                for length in range(1, min(end, longest) + 1):
+                    start = end - length
+                    token = text[start:end]
+                    if token in ranks and compatible(text[start - last[start] : start], token):
+                        break
+                else:
+                    raise ValueError("the vocabulary lacks a single byte")
+            last.append(length)
         return last
 
     def read(self, text: bytes, last: list[int]) -> list[int]:

@@ -54,6 +54,19 @@ def test_long_pieces_take_time_in_proportion(pairs, reference):
         assert _ids(pairs.encode(text)) == reference.encode_ordinary(text)
 
 
+def test_neighbours_agree_with_merging_them(pairs):
+    rng = random.Random(5)
+    tokens = [t for t in pairs.ranks if len(t) < 9]
+    by_start = {}
+    for token in tokens:
+        by_start.setdefault(token[:1], []).append(token)
+    for _ in range(40_000):
+        a = rng.choice(tokens)
+        # Half of the second tokens begin like the first one ends, where merges across the border are likelier.
+        b = rng.choice(by_start[a[-1:]] if rng.random() < 0.5 and a[-1:] in by_start else tokens)
+        assert pairs.compatible(a, b) == (pairs.merged(a + b, len(pairs.ranks)) == (a, b)), (a, b)
+
+
 def test_windows_do_not_change_the_split():
     rng = random.Random(2)
     for _ in range(300):
