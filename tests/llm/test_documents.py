@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from kestrel.llm import near_duplicates, packing, repeated_lines, text_outliers
+from kestrel.llm import licences, near_duplicates, packing, repeated_lines, text_outliers
 from kestrel.llm.licences import TEMPLATES, LicenceScanner, find_licences
 from kestrel.llm.mixing import copies_to_mix, settle, source_targets
 from kestrel.llm.token_counts import commit_changes, token_totals
@@ -224,6 +224,45 @@ def test_usual_wordings_of_notices_are_found():
     assert {text: [name for name, *_ in scanner.find(text)] for text in notices} == notices
 
 
+def test_bands_retrieve_what_exact_containment_finds():
+    rng = random.Random(8)
+    scanner = LicenceScanner(TEMPLATES)
+    notices = []
+    for licence, text in TEMPLATES:
+        words = re.findall(r"[^ ]+", text.lower().replace("licence", "license"))
+        words = [w.strip("\"'.,;:!?()[]{}<>*#/-") for w in words]
+        size = min(5, len(words))
+        notices.append((licence, words, size, {tuple(words[i : i + size]) for i in range(len(words) - size + 1)}))
+    long_notices = [n for n in notices if len(n[3]) > 1]
+    expected, found = set(), set()
+    for number in range(400):
+        # A notice with some words changed, anywhere in a made-up text.
+        words = list(rng.choice(long_notices)[1])
+        for _ in range(rng.randrange(1 + len(words) // 25)):
+            words[rng.randrange(len(words))] = "changed"
+        text = [f"w{rng.randrange(50)}" for _ in range(rng.randrange(700))] + words + [f"w{rng.randrange(50)}" for _ in range(rng.randrange(700))]
+        runs = {size: [tuple(text[i : i + size]) for i in range(len(text) - size + 1)] for size in range(1, 6)}
+        distinct = {size: set(runs[size]) for size in runs}
+        for licence, _, size, own in notices:
+            places = [] if own.isdisjoint(distinct[size]) else [i for i, run in enumerate(runs[size]) if run in own]
+            step = 1 << (len(own) - 1).bit_length()
+            for start in {max(0, i // step + shift) * step for i in places for shift in (-1, 0)}:
+                inside = {runs[size][i] for i in places if start <= i < start + 2 * step}
+                if 4 * len(inside) >= 3 * len(own):
+                    expected.add((number, licence))
+        found |= {(number, licence) for licence, *_ in scanner.find(" ".join(text))}
+    assert len(expected) > 300 and found <= expected
+    assert len(found) >= 0.99 * len(expected)
+
+
+def test_notices_across_blocks_of_a_long_text(monkeypatch):
+    monkeypatch.setattr(licences, "_BLOCK", 256)
+    scanner = LicenceScanner(TEMPLATES)
+    notice = max((text for name, text in TEMPLATES if name == "MIT"), key=len)
+    for before in (0, 100, 200, 255, 256, 300, 1000):
+        assert scanner.find("word " * before + notice + " word" * 700) == [("MIT", 1.0, before)]
+
+
 def test_toxic_texts_score_higher_on_held_out_rows(spark):
     rng = random.Random(6)
     # Made-up texts: the toxic half holds a few insults.
