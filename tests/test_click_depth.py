@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import random
 from collections import defaultdict
 
+from kestrel.plans import click_depth as plan
 from kestrel.plans.click_depth import click_depth, click_depth_job
 from kestrel.plans.graph import parse_edges
 from table_checks import duckdb_rows, spark_rows
@@ -40,3 +42,24 @@ def test_small_graphs(spark):
     for start in (None, "a", "c", "", "nowhere"):
         assert dict(spark_rows(click_depth(_edges(spark, lines), start))) == _search(links, start)
     assert spark_rows(click_depth(_edges(spark, []))) == []
+
+
+def test_long_chains_take_few_rounds(spark, monkeypatch):
+    rounds = []
+    monkeypatch.setattr(plan, "broadcast_if_small", lambda frame: rounds.append(1) or frame)
+    chain = [(f"c{i}", f"c{i + 1}") for i in range(1000)]
+    # A short cut into the chain's end, a longer way beside a shorter one, and a ring that nothing leads to.
+    links = [*chain, ("a", "c0"), ("c1000", "a"), ("a", "b"), ("b", "c1000"), ("c1000", "d"), ("r1", "r2"), ("r2", "r3"), ("r3", "r1"), ("s", "s")]
+    links += [("a", "p1"), ("p1", "p2"), ("p2", "p3"), ("p3", "q"), ("a", "t"), ("t", "u"), ("x", "t"), ("x", "u"), ("u", "q"), ("q", "e")]
+    edges = _edges(spark, [" ".join(link) for link in links])
+    for start in ("a", "c500", "r2", "s"):
+        rounds.clear()
+        assert dict(spark_rows(plan.click_depth(edges, start))) == _search(links, start)
+        assert len(rounds) < 12
+
+
+def test_generated_graphs(spark):
+    rng = random.Random(4)
+    for pages, count in ((12, 12), (30, 33), (40, 60)):
+        links = [(f"p{rng.randrange(pages)}", f"p{rng.randrange(pages)}") for _ in range(count)]
+        assert dict(spark_rows(click_depth(_edges(spark, [" ".join(link) for link in links])))) == _search(links)
